@@ -78,13 +78,17 @@ def fingerprint(landing: DataFrame) -> DataFrame:
         .withColumn("uncompressed_bytes", F.octet_length("body").cast("bigint"))
 
 
-def _ordered(landing: DataFrame) -> DataFrame:
-    """Landing rows without bodies, with a digest and a per-date sequence number."""
-    rows = landing.select(
+def digests(landing: DataFrame) -> DataFrame:
+    """Landing rows with digest and size in place of the body."""
+    return landing.select(
         *PARTITION, "run_date", "received_at", "status", "etag",
         F.sha2(F.col("body"), 256).alias("content_sha256"),
         F.octet_length("body").cast("bigint").alias("uncompressed_bytes"),
     )
+
+
+def _ordered(rows: DataFrame) -> DataFrame:
+    """Digested rows with a sequence number per partition and run date."""
     w = Window.partitionBy(*PARTITION, "run_date").orderBy(
         "received_at", "status", "content_sha256", "etag")
     return rows.withColumn("seq", F.row_number().over(w))
@@ -123,8 +127,13 @@ def _captures(ordered: DataFrame) -> DataFrame:
 
 
 def outcomes(landing: DataFrame) -> DataFrame:
-    """Every landing row (without body) with its outcome and capture number."""
-    ordered = _ordered(landing)
+    """Every landing row (without body) with its outcome."""
+    return outcomes_of(digests(landing))
+
+
+def outcomes_of(rows: DataFrame) -> DataFrame:
+    """Outcomes of digested landing rows (see ``digests``)."""
+    ordered = _ordered(rows)
     caps = _captures(ordered)
     cap_rows = ordered.join(caps, [*PARTITION, "run_date", "seq"], "left_semi")
     cap_info = cap_rows.select(
