@@ -281,3 +281,31 @@ def snapshots_as_of(captures: DataFrame, probe_dates: list[dt.date]) -> DataFram
         F.explode(F.slice(arr, F.col("_from"), F.col("_to") - F.col("_from") + 1)).alias("probe_date"),
         *PARTITION, F.col("run_date").alias("captured_on"), "content_sha256",
     )
+
+
+EARLIEST = dt.datetime(1900, 1, 1)
+
+
+def last_captures(snapshot_log: DataFrame) -> DataFrame:
+    """Each partition's last capture (run_date, content_sha256) from the snapshot log."""
+    return snapshot_log.groupBy(*PARTITION).agg(
+        F.max_by(F.struct("run_date", "content_sha256"), "run_date").alias("last"))
+
+
+def seeded_outcomes(rows: DataFrame, last: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Outcomes of digested rows replayed after each partition's last capture.
+
+    Returns (outcomes, late rows). A row older than its partition's last
+    capture is late: it is reported and never captured. The last capture
+    enters the replay as a seed row at the start of its run date.
+    """
+    r = rows.withColumn("_seed", F.lit(False)).join(last, PARTITION, "left")
+    late = r.filter(F.col("run_date") < F.col("last.run_date")).drop("last", "_seed")
+    fresh = r.filter(F.col("last").isNull() | (F.col("run_date") >= F.col("last.run_date"))).drop("last")
+    seeds = last.select(
+        *PARTITION, F.col("last.run_date").alias("run_date"),
+        F.lit(EARLIEST).cast("timestamp").alias("received_at"), F.lit(200).alias("status"),
+        F.lit(None).cast("string").alias("etag"), F.col("last.content_sha256").alias("content_sha256"),
+        F.lit(None).cast("bigint").alias("uncompressed_bytes"), F.lit(True).alias("_seed"))
+    o = outcomes_of(fresh.unionByName(seeds)).filter(~F.col("_seed")).drop("_seed", "seq")
+    return o, late

@@ -7,9 +7,11 @@ marts). Stages are lazy DataFrames; nothing runs until a job acts.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pitchline.operators import marts, metrics, players, reconcile
 from pitchline.sources.results import scan_results_history, scan_season_files
@@ -17,9 +19,12 @@ from pitchline.sources.tables import Tables
 
 
 class LeagueBuild:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, loaded_until: dt.datetime | None = None):
+        """``loaded_until`` leaves out per-season results rows loaded after
+        that instant, rebuilding the state before the latest deliveries."""
         self.spark = spark
         self.t = Tables(spark, root)
+        self.loaded_until = loaded_until
 
     # results feeds
     @cached_property
@@ -28,7 +33,10 @@ class LeagueBuild:
 
     @cached_property
     def primary(self) -> DataFrame:
-        return scan_season_files(self.t.season_results)
+        rows = self.t.season_results
+        if self.loaded_until is not None:
+            rows = rows.filter(F.col("loaded_at") <= F.lit(self.loaded_until))
+        return scan_season_files(rows)
 
     @cached_property
     def aliases(self) -> DataFrame:

@@ -8,8 +8,6 @@ folders under the shared root (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -122,9 +120,6 @@ SNAPSHOT_SCHEMA = (
     "partition_key string, run_date date, content_sha256 string, uncompressed_bytes bigint, "
     "body binary, received_at timestamp, source string"
 )
-EARLIEST = dt.datetime(1900, 1, 1)
-
-
 def _snapshot_log(spark: SparkSession, table: str) -> DataFrame:
     try:
         return spark.read.schema(SNAPSHOT_SCHEMA).parquet(table)
@@ -147,21 +142,11 @@ def refresh_batch(batch: DataFrame, batch_id: int, table: str, late_table: str)
     batch = batch.persist()
     try:
         log = _snapshot_log(spark, table)
-        last = log.groupBy("source", "partition_key").agg(
-            F.max_by(F.struct("run_date", "content_sha256"), "run_date").alias("last"))
-        rows = ingest.digests(batch).withColumn("_seed", F.lit(False))
-        j = rows.join(last, ["source", "partition_key"], "left")
-        late = j.filter(F.col("run_date") < F.col("last.run_date")).drop("last", "_seed")
+        rows = ingest.digests(batch)
+        outcomes, late = ingest.seeded_outcomes(rows, ingest.last_captures(log))
         (late.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(late_table))
-        fresh = j.filter(F.col("last").isNull() | (F.col("run_date") >= F.col("last.run_date"))).drop("last")
-        seeds = last.select(
-            "source", "partition_key", F.col("last.run_date").alias("run_date"),
-            F.lit(EARLIEST).cast("timestamp").alias("received_at"), F.lit(200).alias("status"),
-            F.lit(None).cast("string").alias("etag"), F.col("last.content_sha256").alias("content_sha256"),
-            F.lit(None).cast("bigint").alias("uncompressed_bytes"), F.lit(True).alias("_seed"))
-        o = ingest.outcomes_of(fresh.unionByName(seeds))
-        caps = o.filter((F.col("outcome") == "captured") & ~F.col("_seed"))
+        caps = outcomes.filter(F.col("outcome") == "captured")
         keys = caps.select("source", "partition_key", "run_date", "received_at", "content_sha256")
         new = ingest.digests(batch).join(keys, ["source", "partition_key", "run_date", "received_at",
                                                 "content_sha256"], "left_semi")
