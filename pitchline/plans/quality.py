@@ -7,7 +7,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchline.operators import marts, metrics, profile, quality
+from pitchline.operators import marts, metrics, profile, proposals, quality
+from pitchline.operators.reconcile import alias_lookup, attach_id
 from pitchline.operators.marts import tier_of
 from pitchline.plans.build import LeagueBuild
 
@@ -140,3 +141,24 @@ def coverage_profile(spark: SparkSession, root: str) -> DataFrame:
     """Rows, non-null counts and last match date per source, season and field."""
     b = LeagueBuild(spark, root)
     return profile.coverage_profile(b.spine, b.primary)
+
+
+def propose_aliases(spark: SparkSession, root: str) -> DataFrame:
+    """Proposals with evidence and confidence for every unresolved feed name."""
+    b = LeagueBuild(spark, root)
+    unresolved = quality.unresolved_names(_occurrences(b), b.aliases)
+    lk = alias_lookup(b.aliases)
+    staged = b.staged.select("source", "competition", "season", "home_raw", "away_raw")
+    sides = staged.select("source", "competition", "season",
+                          F.explode(F.array("home_raw", "away_raw")).alias("raw_name"))
+    pm = b.t.player_match_rows.select(
+        F.col("row_source").alias("source"), "competition", "season", "club_name", "opponent_name", "player_name")
+    club_rows = sides.unionByName(
+        pm.select("source", "competition", "season", F.explode(F.array("club_name", "opponent_name"))
+                  .alias("raw_name"))).distinct()
+    club_ctx = attach_id(club_rows, lk, "club", "raw_name", "club_id")
+    prow = pm.select("source", "season", "club_name", F.col("player_name").alias("raw_name")).distinct()
+    prow = attach_id(prow, lk, "club", "club_name", "club_id")
+    person_ctx = attach_id(prow, lk, "person", "raw_name", "person_id").select(
+        "source", "raw_name", "club_id", "season", "person_id")
+    return proposals.propose_aliases(unresolved, club_ctx, person_ctx, b.t.entity_registry)
