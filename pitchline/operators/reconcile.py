@@ -24,14 +24,14 @@ def alias_lookup(aliases: DataFrame) -> DataFrame:
     ``ambiguous`` marks names approved for two or more ids.
     """
     g = (
-        aliases.filter(F.col("status") == "approved")
+        aliases.filter((F.col("status") == "approved") & F.col("canonical_id").isNotNull())
         .groupBy("source", "entity_type", "raw_name")
-        .agg(F.count_distinct("canonical_id").alias("_ids"), F.min("canonical_id").alias("_id"))
+        .agg(F.min("canonical_id").alias("_lo"), F.max("canonical_id").alias("_hi"))
     )
     return g.select(
         "source", "entity_type", "raw_name",
-        F.when(F.col("_ids") == 1, F.col("_id")).alias("canonical_id"),
-        (F.col("_ids") >= 2).alias("ambiguous"),
+        F.when(F.col("_lo") == F.col("_hi"), F.col("_lo")).alias("canonical_id"),
+        (F.col("_lo") != F.col("_hi")).alias("ambiguous"),
     )
 
 
