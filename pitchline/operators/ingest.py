@@ -8,6 +8,7 @@ gives the outcome:
 
 * status 304 ``not_modified``; 404 ``missing``; any other non-200 ``error``
 * the body's SHA-256 equals the hash of the last capture: ``same_content``
+  (a missing body has no digest, so it never equals one)
 * the partition already has a capture on this run date: ``already_captured``
 * otherwise ``captured``
 
@@ -100,7 +101,7 @@ def _captures(ordered: DataFrame) -> DataFrame:
     firsts = ok.groupBy(*PARTITION, "run_date").agg(
         F.min_by(F.struct("seq", "content_sha256"), "seq").alias("a"))
     seconds = ok.join(firsts, [*PARTITION, "run_date"]).filter(
-        ~F.col("content_sha256").eqNullSafe(F.col("a.content_sha256"))
+        ~F.coalesce(F.col("content_sha256") == F.col("a.content_sha256"), F.lit(False))
     ).groupBy(*PARTITION, "run_date").agg(F.min_by(F.struct("seq", "content_sha256"), "seq").alias("b"))
     per_date = firsts.join(seconds, [*PARTITION, "run_date"], "left")
     days = per_date.groupBy(*PARTITION).agg(
@@ -112,7 +113,7 @@ def _captures(ordered: DataFrame) -> DataFrame:
 
     def step(acc, d):
         a_sha = d["a"]["content_sha256"]
-        take_a = ~acc["last"].eqNullSafe(a_sha)
+        take_a = ~F.coalesce(acc["last"] == a_sha, F.lit(False))
         take_b = ~take_a & d["b"].isNotNull()
         new_last = F.when(take_a, a_sha).when(take_b, d["b"]["content_sha256"]).otherwise(acc["last"])
         cap_seq = F.when(take_a, d["a"]["seq"]).when(take_b, d["b"]["seq"])
@@ -146,7 +147,7 @@ def outcomes_of(rows: DataFrame) -> DataFrame:
         .when(status != 200, "error")
         .when(F.col("cap_seq").isNull() | (F.col("seq") < F.col("cap_seq")), "same_content")
         .when(F.col("seq") == F.col("cap_seq"), "captured")
-        .when(F.col("content_sha256").eqNullSafe(F.col("cap_sha")), "same_content")
+        .when(F.coalesce(F.col("content_sha256") == F.col("cap_sha"), F.lit(False)), "same_content")
         .otherwise("already_captured")
     )
     return j.withColumn("outcome", outcome).drop("cap_seq", "cap_sha")
