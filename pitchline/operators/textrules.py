@@ -22,7 +22,7 @@ BANNED_WORDS = (
     "realm", "navigate", "foster", "garner", "showcase", "intricate", "notably",
     "moreover", "furthermore", "consequently",
 )
-DASHES = "[—–]"
+DASHES = "[\u2014\u2013]"
 LONG_LINE = 400
 
 
