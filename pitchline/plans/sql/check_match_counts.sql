@@ -1,14 +1,2 @@
--- include: merged
-WITH observed AS (SELECT source, competition, season, count(*) AS observed FROM per_source GROUP BY ALL),
-spans AS (SELECT source, competition, min(season) AS lo, max(season) AS hi FROM observed GROUP BY ALL),
-seasons AS (SELECT source, competition, unnest(range(lo, hi + 1)) AS season FROM spans),
-expected AS (
-    SELECT competition, season, sum(opponents)::BIGINT AS expected FROM (
-        SELECT competition, season, club_id, count(DISTINCT opponent_id) AS opponents FROM sides GROUP BY ALL)
-    GROUP BY ALL),
-j AS (
-    SELECT s.source, s.competition, s.season, coalesce(o.observed, 0) AS observed, coalesce(e.expected, 0) AS expected
-    FROM seasons s LEFT JOIN observed o USING (source, competition, season)
-    LEFT JOIN expected e USING (competition, season))
-SELECT source, competition, season, observed::BIGINT AS observed, expected FROM j
-WHERE CASE WHEN season = 2025 THEN observed > expected ELSE observed <> expected END
+-- include: merged, match_counts
+SELECT * FROM match_counts
