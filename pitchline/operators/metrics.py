@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchline.functions.columns import available, season_label_ok, season_label_start
+from pitchline.functions.columns import season_label_ok
 
 IDENT = re.compile(r"[A-Za-z_][A-Za-z0-9_]*")
 
@@ -31,6 +31,35 @@ class Entry:
     higher_is_better: bool | None
 
 
+LABEL = re.compile(r"^([0-9]{4})-([0-9]{2})$")
+
+
+def first_season(label: str | None) -> int | None:
+    """First season of a well-formed 'YYYY-YY' label (YY = (YYYY + 1) mod 100), else None."""
+    m = LABEL.match(label or "")
+    if not m or (int(m.group(1)) + 1) % 100 != int(m.group(2)):
+        return None
+    return int(m.group(1))
+
+
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _value_sql(entry: Entry, columns: set[str]) -> str | None:
+    """SQL for an entry's value over a mart, or None when it has none."""
+    if entry.id in columns:
+        return f"CAST(`{entry.id}` AS DOUBLE)"
+    if entry.kind == "constructed" and entry.expression and expression_names(entry.expression) <= columns:
+        return f"ROUND(CAST(({entry.expression}) AS DOUBLE), {int(entry.precision or 0)})"
+    return None
+
+
+def _available_sql(entry: Entry) -> str:
+    start = first_season(entry.available_from)
+    return "FALSE" if start is None else f"season >= {start}"
+
+
 def load_entries(registry: DataFrame) -> list[Entry]:
     rows = registry.select(
         "id", "grain", "kind", "unit", "available_from", "precision", "expression", "higher_is_better"
@@ -61,21 +90,6 @@ def lenient_arithmetic(spark: SparkSession):
         spark.conf.set(key, before)
 
 
-def entry_value(spark: SparkSession, entry: Entry, columns: set[str]) -> F.Column | None:
-    """The value column of one entry over a mart, or None when it has none.
-
-    A mart column named like the entry is its value. A constructed entry
-    whose expression names only mart columns is evaluated (NULL for NULL
-    inputs and division by zero) and rounded half away from zero to its
-    precision.
-    """
-    if entry.id in columns:
-        return F.col(entry.id).cast("double")
-    if entry.kind == "constructed" and entry.expression and expression_names(entry.expression) <= columns:
-        return F.round(F.expr(entry.expression).cast("double"), entry.precision or 0)
-    return None
-
-
 def metric_values(spark: SparkSession, marts: dict[str, tuple[DataFrame, str]],
                   entries: list[Entry]) -> DataFrame:
     """Long table (grain, competition, season, entity_id, metric_id, value).
@@ -92,17 +106,17 @@ def metric_values(spark: SparkSession, marts: dict[str, tuple[DataFrame, str]],
         for e in entries:
             if e.grain != grain:
                 continue
-            value = entry_value(spark, e, cols)
+            value = _value_sql(e, cols)
             if value is None:
                 continue
-            value = F.when(available(F.col("season"), F.lit(e.available_from)), value)
-            items.append(F.struct(F.lit(e.id).alias("metric_id"), value.cast("double").alias("value")))
+            items.append(f"named_struct('metric_id', {_sql_text(e.id)}, "
+                         f"'value', CAST(CASE WHEN {_available_sql(e)} THEN {value} END AS DOUBLE))")
         if not items:
             continue
         with lenient_arithmetic(spark):
-            parts.append(mart.select(
-                F.lit(grain).alias("grain"), "competition", "season",
-                F.col(entity_col).alias("entity_id"), F.inline(F.array(*items)),
+            parts.append(mart.selectExpr(
+                f"{_sql_text(grain)} AS grain", "competition", "season", f"`{entity_col}` AS entity_id",
+                f"inline(array({', '.join(items)}))",
             ))
     if not parts:
         return spark.createDataFrame(
@@ -120,15 +134,15 @@ def constructed_metrics(spark: SparkSession, person_seasons: DataFrame, entries:
     for e in entries:
         if e.grain != "person_season" or e.kind != "constructed":
             continue
-        if not e.expression or not expression_names(e.expression) <= cols:
+        value = _value_sql(e, cols)
+        if value is None:
             continue
-        value = F.expr(e.expression).cast("double")
-        items.append(F.struct(F.lit(e.id).alias("metric_id"), F.round(value, e.precision or 0).alias("value")))
+        items.append(f"named_struct('metric_id', {_sql_text(e.id)}, 'value', {value})")
     if not items:
         return spark.createDataFrame(
             [], "person_id string, competition string, season int, metric_id string, value double")
     with lenient_arithmetic(spark):
-        return person_seasons.select("person_id", "competition", "season", F.inline(F.array(*items)))
+        return person_seasons.selectExpr("person_id", "competition", "season", f"inline(array({', '.join(items)}))")
 
 
 def mask_by_tier(club_seasons: DataFrame, entries: list[Entry], key: list[str]) -> DataFrame:
@@ -144,13 +158,11 @@ def mask_by_tier(club_seasons: DataFrame, entries: list[Entry], key: list[str])
     out = []
     for c in club_seasons.columns:
         if c in key or c not in by_id:
-            out.append(F.col(c))
+            out.append(f"`{c}`")
             continue
-        ok = F.lit(True)
-        for e in by_id[c]:
-            ok = ok & available(F.col("season"), F.lit(e.available_from))
-        out.append(F.when(ok, F.col(c)).alias(c))
-    return club_seasons.select(*out)
+        ok = " AND ".join(f"({_available_sql(e)})" for e in by_id[c])
+        out.append(f"CASE WHEN {ok} THEN `{c}` END AS `{c}`")
+    return club_seasons.selectExpr(*out)
 
 
 def tier_honesty(club_seasons: DataFrame, entries: list[Entry], key: list[str]) -> DataFrame:
@@ -163,16 +175,17 @@ def tier_honesty(club_seasons: DataFrame, entries: list[Entry], key: list[str])
     for e in entries:
         if e.grain != "club_season" or e.id not in club_seasons.columns or e.id in key:
             continue
-        start = season_label_start(F.lit(e.available_from))
-        items.append(F.struct(
-            F.lit(e.id).alias("metric_id"), F.col(e.id).cast("bigint").alias("value"), start.alias("start")))
+        start = first_season(e.available_from)
+        if start is None:
+            continue
+        items.append(f"named_struct('metric_id', {_sql_text(e.id)}, 'value', CAST(`{e.id}` AS BIGINT), "
+                     f"'start', {start})")
     if not items:
         return club_seasons.sparkSession.createDataFrame(
             [], "competition string, season int, club_id string, metric_id string, value bigint")
-    long = club_seasons.select(*key, F.inline(F.array(*items)))
-    return long.filter(
-        F.col("start").isNotNull() & (F.col("season") < F.col("start")) & F.col("value").isNotNull()
-    ).select(*key, "metric_id", "value")
+    long = club_seasons.selectExpr(*[f"`{k}`" for k in key], f"inline(array({', '.join(items)}))")
+    return long.filter((F.col("season") < F.col("start")) & F.col("value").isNotNull()).select(
+        *key, "metric_id", "value")
 
 
 def registry_coverage(registry: DataFrame, mart_columns: list[str]) -> DataFrame:

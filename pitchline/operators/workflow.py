@@ -26,23 +26,29 @@ def merged_by_lane(prs: DataFrame) -> DataFrame:
 def pr_interventions(prs: DataFrame, pages: DataFrame, bots: Iterable[str] = BOT_LOGINS) -> DataFrame:
     """Human commits + reviews + comments per merged request.
 
-    Each child endpoint is aggregated per request first, then joined to the
-    merged requests, so a request with no child rows gets a true 0.
+    Each child page is counted where it is read (array sizes, no explode);
+    repeated pages are dropped by digest, the counts are summed per request
+    and joined to the merged requests, so a request with no child rows gets
+    a true 0.
     """
     kids = child_pages(pages).filter(F.col("kind").isin("commits", "reviews", "comments"))
-    login = F.col("c.author.login")
-    human = login.isNotNull() & ~login.isin(list(bots))
-    commits = kids.filter(F.col("kind") == "commits").select(
-        "repo", "number", F.explode(F.from_json("body", COMMIT_SCHEMA)).alias("c")) \
-        .groupBy("repo", "number").agg(F.count_if(human).alias("human_commits"))
-    others = kids.filter(F.col("kind") != "commits").select(
-        "repo", "number", "kind", F.explode(F.from_json("body", ANY_ARRAY_SCHEMA)).alias("x")) \
-        .groupBy("repo", "number").agg(
-            F.count_if(F.col("kind") == "reviews").alias("reviews"),
-            F.count_if(F.col("kind") == "comments").alias("comments"))
+    bots = list(bots)
+    human = F.greatest(F.size(F.filter(
+        F.from_json("body", COMMIT_SCHEMA),
+        lambda c: c["author"]["login"].isNotNull() & ~c["author"]["login"].isin(bots))), F.lit(0))
+    items = F.size(F.from_json("body", ANY_ARRAY_SCHEMA))
+    per_page = kids.select(
+        "repo", "endpoint", "page", "body_sha", "number", "kind",
+        F.when(F.col("kind") == "commits", human).otherwise(F.lit(0)).alias("h"),
+        F.greatest(items, F.lit(0)).alias("n"),
+    ).dropDuplicates(["repo", "endpoint", "page", "body_sha"])
+    counts = per_page.groupBy("repo", "number").agg(
+        F.sum("h").alias("human_commits"),
+        F.sum(F.when(F.col("kind") == "reviews", F.col("n")).otherwise(0)).alias("reviews"),
+        F.sum(F.when(F.col("kind") == "comments", F.col("n")).otherwise(0)).alias("comments"),
+    )
     merged = prs.filter("merged").select("repo", "number")
-    j = merged.join(commits, ["repo", "number"], "left").join(others, ["repo", "number"], "left") \
-        .na.fill(0, ["human_commits", "reviews", "comments"])
+    j = merged.join(counts, ["repo", "number"], "left").na.fill(0, ["human_commits", "reviews", "comments"])
     return j.select(
         "repo", "number",
         *[F.col(c).cast("bigint").alias(c) for c in ("human_commits", "reviews", "comments")],

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from pitchline.operators import marts, metrics, players, reconcile
 from pitchline.sources.results import scan_results_history, scan_season_files
+from pitchline.session import shared_root
 from pitchline.sources.tables import Tables
 
 
@@ -107,6 +108,18 @@ class LeagueBuild:
             "person_season": (self.person_season, "person_id"),
         }, self.entries)
 
+    def materialize_matches(self) -> None:
+        """Write the merged matches once to the shared checkpoint folder.
+
+        Jobs that read them many times (every quality gate does) then start
+        from the written copy: the lineage is cut, and a lost executor does
+        not send the whole resolve-and-merge back through the cluster.
+        """
+        shared_root(self.spark)
+        self.__dict__.pop("merged", None)
+        self.__dict__.pop("club_season", None)
+        self.__dict__["detail"] = self.detail.checkpoint(eager=True)
+
     def per_source(self) -> DataFrame:
         return reconcile.per_source_matches(self.detail)
 

@@ -109,7 +109,11 @@ def check_columns(spark: SparkSession, root: str) -> DataFrame:
 
 
 def gate_frames(b: LeagueBuild) -> list[DataFrame]:
-    """Violation counts of every gate, as one-row frames evaluated together."""
+    """Violation counts of every gate, as one-row frames evaluated together.
+
+    The merged matches feed most gates, so they are materialised once first.
+    """
+    b.materialize_matches()
     per_source = b.per_source()
     counts = quality.check_match_counts(per_source, b.merged)
     tier = tier_of(F.col("competition"))

@@ -26,9 +26,10 @@ EVENT_SCHEMA = "array<struct<event:string,check_name:string,rule:string,created_
 CHILD_ENDPOINT = r"^pulls/([0-9]+)/(commits|reviews|comments|timeline)$"
 
 
-def unique_pages(pages: DataFrame) -> DataFrame:
-    """One row per (repo, endpoint, page, body), with its latest fetch time."""
-    return pages.groupBy("repo", "endpoint", "page", "body").agg(F.max("fetched_at").alias("fetched_at"))
+def page_digest(pages: DataFrame) -> DataFrame:
+    """Pages with a digest of the body; repeats are recognised by the digest,
+    so page bodies never need to be shuffled to drop them."""
+    return pages.withColumn("body_sha", F.sha2(F.col("body"), 256))
 
 
 def iso_instant(text) -> F.Column:
@@ -41,7 +42,7 @@ def scan_api_pages(pages: DataFrame) -> DataFrame:
 
     When a number appears on several pages, the page fetched last wins.
     """
-    p = unique_pages(pages.filter(F.col("endpoint") == PULLS_ENDPOINT))
+    p = pages.filter(F.col("endpoint") == PULLS_ENDPOINT)
     items = p.select("repo", "fetched_at", "page",
                      F.explode(F.from_json("body", PULL_SCHEMA)).alias("pr"))
     rows = items.select(
@@ -72,7 +73,7 @@ def scan_run_pages(pages: DataFrame) -> DataFrame:
     The body is an object whose ``workflow_runs`` holds the runs; a bare
     array is read as the run list itself and an empty body gives no rows.
     """
-    p = unique_pages(pages.filter(F.col("endpoint") == RUNS_ENDPOINT))
+    p = pages.filter(F.col("endpoint") == RUNS_ENDPOINT)
     body = F.trim(F.col("body"))
     runs = F.when(body.startswith("["), F.from_json(body, f"array<{RUN_FIELDS}>")).otherwise(
         F.from_json(body, f"struct<workflow_runs:array<{RUN_FIELDS}>>")["workflow_runs"])
@@ -86,19 +87,25 @@ def scan_run_pages(pages: DataFrame) -> DataFrame:
 
 
 def child_pages(pages: DataFrame) -> DataFrame:
-    """Pages of per-request endpoints with the request number and child kind."""
-    p = unique_pages(pages.filter(F.col("endpoint").rlike(CHILD_ENDPOINT)))
+    """Pages of per-request endpoints with the request number, child kind and body digest."""
+    p = page_digest(pages.filter(F.col("endpoint").rlike(CHILD_ENDPOINT)))
     return p.select(
-        "repo",
+        "repo", "endpoint",
         F.regexp_extract("endpoint", CHILD_ENDPOINT, 1).cast("bigint").alias("number"),
         F.regexp_extract("endpoint", CHILD_ENDPOINT, 2).alias("kind"),
-        "page", "body",
+        "page", "body", "body_sha",
     )
 
 
 def timeline_events(pages: DataFrame) -> DataFrame:
-    """(repo, number, event, check_name, rule, created_at) from timeline pages."""
+    """(repo, number, event, check_name, rule, created_at) from timeline pages.
+
+    Events are exploded where the pages are read; a repeated page yields
+    the same (page, digest, position) keys and is dropped on those keys.
+    """
     t = child_pages(pages).filter(F.col("kind") == "timeline")
-    e = t.select("repo", "number", F.explode(F.from_json("body", EVENT_SCHEMA)).alias("e"))
+    e = t.select("repo", "endpoint", "number", "page", "body_sha",
+                 F.posexplode(F.from_json("body", EVENT_SCHEMA)).alias("pos", "e"))
+    e = e.dropDuplicates(["repo", "endpoint", "page", "body_sha", "pos"])
     return e.select("repo", "number", "e.event", "e.check_name", "e.rule",
                     iso_instant(F.col("e.created_at")).alias("created_at"))
