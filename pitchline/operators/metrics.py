@@ -168,7 +168,7 @@ def mask_by_tier(club_seasons: DataFrame, entries: list[Entry], key: list[str])
 def tier_honesty(club_seasons: DataFrame, entries: list[Entry], key: list[str]) -> DataFrame:
     """Club-season values present before their metric becomes available.
 
-    Only entries with a well-formed label are judged; run this before
+    Only entries with a well-formed label are checked; run this before
     masking, which would hide the values.
     """
     items = []

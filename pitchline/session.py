@@ -33,6 +33,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # Jobs build large plans; capturing a Python call site for every
+        # DataFrame call is a debugging aid that costs a JVM round trip each.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )
     for key, value in JOB_CONF.items():
         builder = builder.config(key, value)

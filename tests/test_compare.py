@@ -6,6 +6,7 @@ from pitchline.operators import compare as cmp
 from pitchline.operators import metrics
 from pitchline.schemas import COMPARISON_REQUESTS, ENTITY_REGISTRY, METRIC_REGISTRY
 
+# A made-up registry and club-season mart for the tests.
 REGISTRY = [
     ("points", "Points", "club_season", "points", "constructed", "1992-93", ["spine"], "u/points", True, 0, "3 * won + drawn"),
     ("won", "Won", "club_season", "matches", "observed", "1992-93", ["spine", "primary"], "u/won", True, 0, "won"),
