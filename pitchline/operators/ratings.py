@@ -25,21 +25,40 @@ def match_probes(merged: DataFrame, since: int = 2005) -> DataFrame:
 def ratings_as_of(ratings: DataFrame, probes: DataFrame) -> DataFrame:
     """Each probe's latest rating on or before its date (the largest on a tie).
 
-    As-of join as one sorted pass per club: ratings and probes are unioned,
-    ordered by date with a rating ahead of a probe on the same date, and a
-    running ``last(..., ignorenulls)`` carries the latest rating forward.
-    There is no range join and no pair explosion.
+    As-of join without a range join, in two levels so that no club's whole
+    history has to sit in one task:
+
+    1. within each (club, year), ratings and probes are unioned and ordered
+       by date (a rating ahead of a probe on the same date), and a running
+       ``last(..., ignorenulls)`` carries the latest rating forward;
+    2. a probe with no earlier rating in its year takes the last rating of
+       the club's most recent earlier year, found from a small per-year
+       table (one row per club and year).
     """
     daily = ratings.groupBy("club_id", "rating_date").agg(F.max("rating").alias("rating"))
+    rating_type = "struct<rating_date:date,rating:double>"
     events = daily.select(
         "club_id", F.col("rating_date").alias("d"), F.lit(0).alias("k"),
         F.struct("rating_date", "rating").alias("r"),
     ).unionByName(probes.select(
         "club_id", F.col("probe_date").alias("d"), F.lit(1).alias("k"),
-        F.lit(None).cast("struct<rating_date:date,rating:double>").alias("r"),
-    ))
-    w = Window.partitionBy("club_id").orderBy("d", "k").rowsBetween(Window.unboundedPreceding, 0)
+        F.lit(None).cast(rating_type).alias("r"),
+    )).withColumn("year", F.year("d"))
+    w = Window.partitionBy("club_id", "year").orderBy("d", "k").rowsBetween(Window.unboundedPreceding, 0)
     carried = events.withColumn("cur", F.last("r", ignorenulls=True).over(w))
-    return carried.filter(F.col("k") == 1).select(
-        "club_id", F.col("d").alias("probe_date"), F.col("cur.rating_date").alias("rating_date"),
-        F.col("cur.rating").alias("rating"))
+    yearly = daily.groupBy("club_id", F.year("rating_date").alias("year")).agg(
+        F.max_by(F.struct("rating_date", "rating"), "rating_date").alias("last_of_year"))
+    # One row per club and year with ratings or probes; each year looks back
+    # to the last rating of the club's earlier years.
+    probe_years = carried.filter((F.col("k") == 1) & F.col("cur").isNull()).select(
+        "club_id", "year", F.lit(None).cast(rating_type).alias("last_of_year"))
+    years = yearly.unionByName(probe_years)
+    wy = Window.partitionBy("club_id").orderBy("year", F.col("last_of_year").isNull().desc()) \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    prior = years.select("club_id", "year", F.last("last_of_year", ignorenulls=True).over(wy).alias("prior")) \
+        .groupBy("club_id", "year").agg(F.max_by("prior", F.col("prior.rating_date")).alias("prior"))
+    out = carried.filter(F.col("k") == 1).join(prior, ["club_id", "year"], "left")
+    cur = F.coalesce(F.col("cur"), F.col("prior"))
+    return out.select(
+        "club_id", F.col("d").alias("probe_date"), cur["rating_date"].alias("rating_date"),
+        cur["rating"].alias("rating"))
