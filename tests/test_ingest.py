@@ -155,3 +155,34 @@ def test_append_twice_adds_nothing(spark, tmp_path):
     assert spark.read.parquet(table).count() == 2
     none = ingest_jobs.append_snapshots_to(landing, D(2025, 8, 25), table)
     assert none.count() == 0 and spark.read.parquet(table).count() == 2
+
+
+def test_ingest_summary_by_hand(spark, sf001):
+    rows = landing_rows(spark, sf001)
+    d = max(r["run_date"] for r in rows)
+    seq = [x for x in sequential_outcomes(rows) if x[2] == d]
+    register = {r.source: r for r in ingest.REGISTER}
+    seen = {r["source"] for r in rows if r["run_date"] == d}
+    want = {}
+    for source in set(register) | seen:
+        captured = sum(1 for x in seq if x[0] == source and x[6] == "captured")
+        if source not in register:
+            want[source] = ("unknown", 0)
+        elif not register[source].has_adapter:
+            want[source] = ("skipped", 0)
+        else:
+            want[source] = ("changed" if captured else "unchanged", captured)
+    changed = sum(1 for v in want.values() if v[0] == "changed")
+    got = {r.source: (r.result, r.captures, r.changed_sources) for r in ingest_jobs.ingest_summary(spark, sf001).collect()}
+    assert got == {k: (*v, changed) for k, v in want.items()}
+
+
+def test_classify_unknown_source_fails_the_run(spark):
+    # Made-up landing rows from an unregistered feed.
+    rows = HANDMADE + [("scrape-x", "all", D(2025, 8, 4), 200, None, b"x", _ts(9))]
+    landing = spark.createDataFrame(rows, FEED_LANDING)
+    got = {r.source: (r.status, r.fails, r.fail_run) for r in
+           ingest.classify_sources(landing, ingest.register_frame(spark), D(2025, 8, 4)).collect()}
+    assert got["scrape-x"] == ("unknown", True, True)
+    assert got["spine"] == ("runnable", False, True)
+    assert got["ratings"] == ("skipped", False, True)
