@@ -118,13 +118,13 @@ def append_snapshots_to(landing: DataFrame, run_date: dt.date, table: str) -> Da
     return read_snapshots(spark, table).filter(F.col("run_date") == F.lit(run_date)).select(*SNAPSHOT_COLUMNS)
 
 
-def read_snapshots(spark: SparkSession, table: str) -> DataFrame:
+def read_snapshots(spark: SparkSession, table: str, schema: str = SNAPSHOT_SCHEMA) -> DataFrame:
     """The snapshot table; an absent table reads as empty."""
     try:
-        return spark.read.schema(SNAPSHOT_SCHEMA).parquet(table)
+        return spark.read.schema(schema).parquet(table)
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc):
-            return spark.createDataFrame([], SNAPSHOT_SCHEMA)
+            return spark.createDataFrame([], schema)
         raise
 
 

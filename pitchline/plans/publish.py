@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from pitchline.operators import ingest, quality
 from pitchline.plans.build import LeagueBuild
-from pitchline.plans.ingest import SNAPSHOT_COLUMNS, captured_bodies, read_snapshots
+from pitchline.plans.ingest import SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA, captured_bodies, read_snapshots
 from pitchline.plans.quality import gate_frames, _occurrences
-from pitchline.session import new_folder
+from pitchline.session import new_folder, shared_root
 from pitchline.sources.tables import Tables
 
 log = logging.getLogger("pitchline")
@@ -104,6 +104,7 @@ def publish_drift(spark: SparkSession, root: str, published_before: str = "2025-
         published.exceptAll(fresh).withColumn("side", F.lit("published_only")))
 
 
+REFRESH_SNAPSHOT_SCHEMA = SNAPSHOT_SCHEMA + ", etag string"
 REFRESH_COLUMNS = ["source", "partition_key", "received_at", "status", "content_sha256", "outcome"]
 
 
@@ -133,27 +134,26 @@ def refresh_run(landing: DataFrame, run_date, store: str) -> DataFrame:
     if missing:
         raise RefreshFailure(f"absent partitions on {d}: {[r['partition_key'] for r in missing]}")
     today = landing.filter((F.col("run_date") == F.lit(d)) & F.col("source").isin(runnable))
-    snapshots = read_snapshots(spark, f"{store}/snapshots")
+    snapshots = read_snapshots(spark, f"{store}/snapshots", REFRESH_SNAPSHOT_SCHEMA)
     outcomes, _late = ingest.seeded_outcomes(ingest.digests(today), ingest.last_captures(snapshots))
-    outcomes = outcomes.persist()
-    try:
-        errors = outcomes.filter(F.col("outcome") == "error").limit(20).collect()
-        if errors:
-            raise RefreshFailure(f"error responses on {d}: {[r['partition_key'] for r in errors]}")
-        caps = outcomes.filter(F.col("outcome") == "captured")
-        new = captured_bodies(today, caps).select(*SNAPSHOT_COLUMNS).join(
-            snapshots.select("source", "partition_key", "run_date"),
-            ["source", "partition_key", "run_date"], "left_anti")
-        new.write.mode("append").partitionBy("source", "run_date").parquet(f"{store}/snapshots")
-        all_snaps = read_snapshots(spark, f"{store}/snapshots")
-        state = ingest.advance_state(all_snaps.withColumn("etag", F.lit(None).cast("string")))
-        state.write.mode("overwrite").parquet(f"{store}/state/run_date={d.isoformat()}")
-        summary = ingest.ingest_summary(outcomes, register, landing, d)
-        summary.write.mode("overwrite").parquet(f"{store}/summary/run_date={d.isoformat()}")
-        result = f"{store}/outcomes/run_date={d.isoformat()}"
-        outcomes.select(*REFRESH_COLUMNS).write.mode("overwrite").parquet(result)
-    finally:
-        outcomes.unpersist()
+    # Fix the outcomes before anything is appended: recomputing them later
+    # would read the snapshots this run adds.
+    shared_root(spark)
+    outcomes = outcomes.checkpoint(eager=True)
+    errors = outcomes.filter(F.col("outcome") == "error").limit(20).collect()
+    if errors:
+        raise RefreshFailure(f"error responses on {d}: {[r['partition_key'] for r in errors]}")
+    caps = outcomes.filter(F.col("outcome") == "captured")
+    new = captured_bodies(today, caps).select(*SNAPSHOT_COLUMNS, "etag").join(
+        snapshots.select("source", "partition_key", "run_date"),
+        ["source", "partition_key", "run_date"], "left_anti")
+    new.write.mode("append").partitionBy("source", "run_date").parquet(f"{store}/snapshots")
+    state = ingest.advance_state(read_snapshots(spark, f"{store}/snapshots", REFRESH_SNAPSHOT_SCHEMA))
+    state.write.mode("overwrite").parquet(f"{store}/state/run_date={d.isoformat()}")
+    summary = ingest.ingest_summary(outcomes, register, landing, d)
+    summary.write.mode("overwrite").parquet(f"{store}/summary/run_date={d.isoformat()}")
+    result = f"{store}/outcomes/run_date={d.isoformat()}"
+    outcomes.select(*REFRESH_COLUMNS).write.mode("overwrite").parquet(result)
     return spark.read.parquet(result)
 
 
@@ -164,7 +164,7 @@ def ingest_refresh_run(spark: SparkSession, root: str, run_date=None) -> DataFra
     store = new_folder(spark, "refresh")
     runnable = [r.source for r in ingest.REGISTER if r.has_adapter and r.terms_status != "excluded"]
     earlier = landing.filter((F.col("run_date") < F.lit(d)) & F.col("source").isin(runnable))
-    seed = captured_bodies(earlier, ingest.replay_captures(earlier)).select(*SNAPSHOT_COLUMNS)
+    seed = captured_bodies(earlier, ingest.replay_captures(earlier)).select(*SNAPSHOT_COLUMNS, "etag")
     seed.write.mode("append").partitionBy("source", "run_date").parquet(f"{store}/snapshots")
     try:
         return refresh_run(landing, d, store)
