@@ -293,3 +293,18 @@ def enforce(report_rows: list) -> None:
     if failing:
         detail = "; ".join(f"{r['gate']}: {r['violations']} violations, {r['waived']} waived" for r in failing)
         raise GateFailure(f"quality gates failed: {detail}")
+
+
+class CheckFailure(RuntimeError):
+    """Raised by a check that found offending rows."""
+
+
+def fail_if_any(rows: DataFrame, label: str, columns: list[str], shown: int = 20) -> None:
+    """Stop when ``rows`` is not empty, naming the first offending values.
+
+    Only ``shown`` rows reach the driver, whatever the size of ``rows``.
+    """
+    first = rows.select(*columns).limit(shown).collect()
+    if first:
+        values = "; ".join(", ".join(f"{c}={r[c]}" for c in columns) for r in first)
+        raise CheckFailure(f"{label}: {values}")
