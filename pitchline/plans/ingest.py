@@ -26,6 +26,7 @@ SNAPSHOT_COLUMNS = ["source", "partition_key", "run_date", "content_sha256", "un
 
 
 def latest_run_date(landing: DataFrame) -> dt.date:
+    """The newest run date in the landing table."""
     return landing.agg(F.max("run_date")).first()[0]
 
 
@@ -43,44 +44,52 @@ def payload_fingerprints(spark: SparkSession, root: str) -> DataFrame:
 
 
 def classify_sources(spark: SparkSession, root: str, run_date=None) -> DataFrame:
+    """Runnable, skipped, unknown or excluded per source on the run date, and whether the run must fail."""
     landing, d = _landing(spark, root, run_date)
     return ingest.classify_sources(landing, ingest.register_frame(spark), d)
 
 
 def expected_partitions(spark: SparkSession, root: str, run_date=None) -> DataFrame:
+    """Season partitions the per-season feed should hold on the run date."""
     landing, d = _landing(spark, root, run_date)
     return ingest.expected_partitions(landing, d)
 
 
 def missing_partitions(spark: SparkSession, root: str, run_date=None) -> DataFrame:
+    """Expected partitions absent on the run date (the newest season may be absent)."""
     landing, d = _landing(spark, root, run_date)
     return ingest.missing_partitions(landing, d)
 
 
 def detect_changes(spark: SparkSession, root: str, run_date=None) -> DataFrame:
+    """Outcome of every landing row of the run date given all earlier runs."""
     landing, d = _landing(spark, root, run_date)
     return ingest.detect_changes(landing, d)
 
 
 def replay_captures(spark: SparkSession, root: str) -> DataFrame:
+    """Every capture that daily runs over the whole landing history would have made."""
     landing = Tables(spark, root).feed_landing
     return ingest.replay_captures(landing).select(
         "source", "partition_key", "run_date", "received_at", "content_sha256", "capture_no")
 
 
 def advance_state(spark: SparkSession, root: str, run_date=None) -> DataFrame:
+    """Per-partition position (ETag, digest, snapshot, date) after the captures up to the run date."""
     landing, d = _landing(spark, root, run_date)
     caps = ingest.replay_captures(landing.filter(F.col("run_date") <= F.lit(d)))
     return ingest.advance_state(caps)
 
 
 def ingest_summary(spark: SparkSession, root: str, run_date=None) -> DataFrame:
+    """Changed, unchanged, skipped or unknown per source on the run date, with the count of changed sources."""
     landing, d = _landing(spark, root, run_date)
     changes = ingest.detect_changes(landing, d)
     return ingest.ingest_summary(changes, ingest.register_frame(spark), landing, d)
 
 
 def snapshots_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """For each run date and partition, the newest capture on or before that date."""
     landing = Tables(spark, root).feed_landing
     probes = [r[0] for r in landing.select("run_date").distinct().collect()]
     return ingest.snapshots_as_of(ingest.replay_captures(landing), probes)

@@ -37,6 +37,7 @@ def write_mart(df: DataFrame, path: str) -> None:
 
 
 def mart_summary(marts: dict[str, DataFrame]) -> DataFrame:
+    """Rows and season span per mart and competition."""
     parts = [df.groupBy("competition").agg(
         F.count(F.lit(1)).alias("rows"), F.min("season").alias("min_season"),
         F.max("season").alias("max_season")).select(F.lit(name).alias("mart"), "*")

@@ -86,6 +86,7 @@ PLAYER_VALUES = ["goals", "assists", "xg"]
 
 def player_rows_stream_run(spark: SparkSession, folder: str, state: str,
                            max_files_per_trigger: int | None = None) -> DataFrame:
+    """Run the player-row stream into ``state``; returns the latest delivery per feed row."""
     s = read_stream(spark, folder, "player_match_rows*", schemas.PLAYER_MATCH_ROWS, max_files_per_trigger)
     run_latest_stream(s, players.PLAYER_ROW_KEY, ["loaded_at", "minutes"], PLAYER_VALUES,
                       f"{state}/changes", f"{state}/checkpoint")
@@ -104,6 +105,7 @@ SHOT_VALUES = ["competition", "season", "club_name", "opponent_name", "situation
 
 def shot_xg_stream_run(spark: SparkSession, folder: str, aliases: DataFrame, state: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Run the shot stream into ``state``; returns team xG totals over the latest shots."""
     s = read_stream(spark, folder, "shot_rows*", schemas.SHOT_ROWS, max_files_per_trigger)
     run_latest_stream(s, ["shot_id"], ["loaded_at"], SHOT_VALUES, f"{state}/changes", f"{state}/checkpoint")
     shots = current(spark, f"{state}/changes", ["shot_id"])
