@@ -1,27 +1,19 @@
-"""Keep the latest delivery per key with one aggregation.
+"""Keep the latest delivery per key.
 
 Feeds re-deliver rows: exact repeats and later corrections. The latest
 delivery wins; among deliveries tied on the ordering, all must be equal,
-otherwise the job stops naming the key. Both the winner and the check
-come from one partial-aggregating group-by, so repeats are combined
-map-side before the shuffle.
+otherwise the job stops naming the key. One shuffle on the key feeds a
+sorted window that ranks the deliveries of each key; equality of tied
+rows is checked with a 64-bit hash of the whole row over the same
+window, so rows are never compared field by field.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, TimestampType
-
-
-def _neg(c: Column, dtype) -> Column:
-    if isinstance(dtype, TimestampType):
-        return -F.unix_micros(c)
-    if isinstance(dtype, DateType):
-        return -F.unix_date(c)
-    return -c
 
 
 def latest_by(df: DataFrame, keys: Sequence[str], order: Sequence[str],
@@ -31,22 +23,18 @@ def latest_by(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     When ``check_ties`` is set, two different rows tied on ``order`` stop
     the job with an error naming ``label`` and the key.
     """
-    types = dict((f.name, f.dataType) for f in df.schema.fields)
     rest = [c for c in df.columns if c not in keys]
-    payload = F.struct(*[F.col(c) for c in rest])
-    hi_key = [F.struct(F.col(o).isNotNull(), F.col(o)) for o in order]
-    hi = F.max(F.struct(*hi_key, payload.alias("row"))).alias("_hi")
-    aggs = [hi]
-    if check_ties:
-        lo_key = [F.struct(F.col(o).isNull(), _neg(F.col(o), types[o])) for o in order]
-        aggs.append(F.min(F.struct(*lo_key, payload.alias("row"))).alias("_lo"))
-    g = df.groupBy(*keys).agg(*aggs)
-    row = F.col("_hi.row")
-    if check_ties:
-        key_text = F.concat_ws(", ", *[F.concat(F.lit(f"{k}="), F.coalesce(F.col(k).cast("string"), F.lit("NULL"))) for k in keys])
-        row = F.when(
-            ~F.col("_hi.row").eqNullSafe(F.col("_lo.row")),
-            F.raise_error(F.concat(F.lit(f"{label}: tied deliveries differ for "), key_text)),
-        ).otherwise(F.col("_hi.row"))
-    out = g.select(*keys, row.alias("_row"))
-    return out.select(*keys, *[F.col("_row").getField(c).alias(c) for c in rest]).select(*df.columns)
+    ranked = Window.partitionBy(*keys).orderBy(*[F.col(o).desc_nulls_last() for o in order])
+    out = df.withColumn("_rn", F.row_number().over(ranked))
+    if not check_ties:
+        return out.filter(F.col("_rn") == 1).drop("_rn")
+    out = out.withColumn("_top", F.rank().over(ranked) == 1) \
+        .withColumn("_h", F.when(F.col("_top"), F.xxhash64(*[F.col(c) for c in rest])))
+    whole = Window.partitionBy(*keys)
+    out = out.withColumn("_same", F.min("_h").over(whole) == F.max("_h").over(whole)).filter(F.col("_rn") == 1)
+    key_text = F.concat_ws(", ", *[F.concat(F.lit(f"{k}="), F.coalesce(F.col(k).cast("string"), F.lit("NULL")))
+                                   for k in keys])
+    # A filter predicate is always evaluated, so the check survives column pruning.
+    check = F.when(~F.col("_same"), F.raise_error(
+        F.concat(F.lit(f"{label}: tied deliveries differ for "), key_text))).otherwise(F.lit(True))
+    return out.filter(check).select(*df.columns)
