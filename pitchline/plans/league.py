@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pitchline.operators import compare as cmp
 from pitchline.operators import marts, metrics, players, reconcile
