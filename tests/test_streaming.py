@@ -84,3 +84,44 @@ def test_refresh_stream_equals_replay(spark, sf001, tmp_path):
     g = got.select("source", "partition_key", "run_date", "content_sha256")
     assert g.count() == want.count() == again.count()
     assert g.exceptAll(want).count() == 0
+
+
+def test_refresh_stream_reports_late_rows(spark, tmp_path):
+    # Made-up landing rows: the second file brings an observation older
+    # than the partition's last capture.
+    import datetime as dt
+    d1, d2 = dt.date(2025, 8, 11), dt.date(2025, 8, 4)
+    first = [("spine", "X/results.csv", d1, 200, "e1", b"A", dt.datetime(2025, 8, 11, 5))]
+    late = [("spine", "X/results.csv", d2, 200, "e0", b"Z", dt.datetime(2025, 8, 12, 5)),
+            ("spine", "X/results.csv", dt.date(2025, 8, 18), 200, "e2", b"B", dt.datetime(2025, 8, 18, 5))]
+    feed = tmp_path / "feed"
+    state = str(tmp_path / "state")
+    spark.createDataFrame(first, schemas.FEED_LANDING).coalesce(1).write.parquet(str(feed / "a"))
+    move_in(str(feed / "a"), str(feed), "feed_landing", 0)
+    jobs.ingest_refresh_stream_run(spark, str(feed), state).count()
+    spark.createDataFrame(late, schemas.FEED_LANDING).coalesce(1).write.parquet(str(feed / "b"))
+    move_in(str(feed / "b"), str(feed), "feed_landing", 1)
+    snaps = jobs.ingest_refresh_stream_run(spark, str(feed), state)
+    assert sorted(r.run_date for r in snaps.collect()) == [d1, dt.date(2025, 8, 18)]
+    reported = spark.read.parquet(f"{state}/late").collect()
+    assert [r.run_date for r in reported] == [d2]
+
+
+def test_shot_xg_stream_restart(spark, sf001, tmp_path):
+    parts = split_into_files(spark, sf001, "shot_rows", schemas.SHOT_ROWS, str(tmp_path))
+    feed = tmp_path / "feed"
+    feed.mkdir()
+    state = str(tmp_path / "state")
+    aliases = spark.read.schema(schemas.NAME_ALIASES).parquet(os.path.join(sf001, "name_aliases.parquet"))
+    move_in(parts[0], str(feed), "shot_rows", 0)
+    jobs.shot_xg_stream_run(spark, str(feed), aliases, state).count()
+    move_in(parts[1], str(feed), "shot_rows", 1)
+    move_in(parts[2], str(feed), "shot_rows", 2)
+    got = jobs.shot_xg_stream_run(spark, str(feed), aliases, state, max_files_per_trigger=1)
+    want = LeagueBuild(spark, sf001).xg
+    g = sorted(tuple(r) for r in got.collect())
+    w = sorted(tuple(r) for r in want.select(*got.columns).collect())
+    assert len(g) == len(w)
+    for a, b in zip(g, w):
+        assert a[:4] == b[:4]
+        assert all((x is None and y is None) or abs(x - y) < 1e-9 for x, y in zip(a[4:], b[4:]))
