@@ -108,8 +108,9 @@ def check_columns(spark: SparkSession, root: str) -> DataFrame:
     return quality.check_columns(b.merged, b.primary, b.t.season_results)
 
 
-def gate_frames(b: LeagueBuild) -> list[DataFrame]:
-    """Violation counts of every gate, as one-row frames evaluated together.
+def gate_violations(b: LeagueBuild) -> dict[str, tuple[DataFrame, F.Column | None]]:
+    """Every gate's violation rows and, where gaps are acknowledged, the
+    condition that marks a row as waived.
 
     The merged matches feed most gates, so they are materialised once first.
     """
@@ -118,22 +119,26 @@ def gate_frames(b: LeagueBuild) -> list[DataFrame]:
     counts = quality.check_match_counts(per_source, b.merged)
     tier = tier_of(F.col("competition"))
     cols = quality.check_columns(b.merged, b.primary, b.t.season_results)
-    return [
-        quality.gate_counts("unresolved_names", quality.unresolved_names(_occurrences(b), b.aliases)),
-        quality.gate_counts("match_counts", quality.apply_known_gaps(counts), F.col("known")),
-        quality.gate_counts("season_continuity", quality.check_season_continuity(per_source),
-                            (F.col("source") == "spine") & (F.col("missing_season") == 2022)),
-        quality.gate_counts("club_appearances", quality.check_club_appearances(b.merged),
-                            (F.col("season") == 2019) & tier.isin(3, 4)),
-        quality.gate_counts("source_agreement", quality.check_source_agreement(per_source)),
-        quality.gate_counts("references",
-                            quality.check_references(b.resolved_players, b.merged, b.t.entity_registry)),
-        quality.gate_counts("registry_coverage",
-                            metrics.registry_coverage(b.t.metric_registry, list(marts.CLUB_SEASON_METRICS))),
-        quality.gate_counts("tier_honesty", metrics.tier_honesty(b.club_season, b.entries, marts.CLUB_SEASON_KEY)),
-        quality.gate_counts("gap_honesty", quality.check_gap_honesty(b.club_season, b.detail)),
-        quality.gate_counts("columns", cols.filter(F.col("failing_rows") > 0)),
-    ]
+    return {
+        "unresolved_names": (quality.unresolved_names(_occurrences(b), b.aliases), None),
+        "match_counts": (quality.apply_known_gaps(counts), F.col("known")),
+        "season_continuity": (quality.check_season_continuity(per_source),
+                              (F.col("source") == "spine") & (F.col("missing_season") == 2022)),
+        "club_appearances": (quality.check_club_appearances(b.merged),
+                             (F.col("season") == 2019) & tier.isin(3, 4)),
+        "source_agreement": (quality.check_source_agreement(per_source), None),
+        "references": (quality.check_references(b.resolved_players, b.merged, b.t.entity_registry), None),
+        "registry_coverage": (metrics.registry_coverage(b.t.metric_registry, list(marts.CLUB_SEASON_METRICS)),
+                              None),
+        "tier_honesty": (metrics.tier_honesty(b.club_season, b.entries, marts.CLUB_SEASON_KEY), None),
+        "gap_honesty": (quality.check_gap_honesty(b.club_season, b.detail), None),
+        "columns": (cols.filter(F.col("failing_rows") > 0), None),
+    }
+
+
+def gate_frames(b: LeagueBuild) -> list[DataFrame]:
+    """Violation counts of every gate, as one-row frames evaluated together."""
+    return [quality.gate_counts(name, rows, known) for name, (rows, known) in gate_violations(b).items()]
 
 
 def gate_report(spark: SparkSession, root: str) -> DataFrame:
