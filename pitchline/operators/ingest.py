@@ -203,8 +203,8 @@ def classify_sources(landing: DataFrame, register: DataFrame, run_date: dt.date)
     out = j.select("source", status.alias("status"),
                    F.coalesce(F.col("observations"), F.lit(0)).cast("bigint").alias("observations"))
     out = out.withColumn("fails", F.col("status").isin("unknown", "excluded"))
-    # One row per source: the whole-table flag is a window over a handful of rows.
-    return out.withColumn("fail_run", F.bool_or("fails").over(Window.partitionBy(F.lit(1))))
+    # The whole-run flag is a scalar subquery over the per-source rows.
+    return out.withColumn("fail_run", out.select(F.bool_or("fails")).scalar())
 
 
 def expected_partitions(landing: DataFrame, run_date: dt.date, first_season: int = FIRST_PER_SEASON,
@@ -255,9 +255,9 @@ def ingest_summary(changes: DataFrame, register: DataFrame, landing: DataFrame,
     out = j.select("source", result.alias("result"),
                    F.when(result.isin("skipped", "unknown"), F.lit(0))
                    .otherwise(F.coalesce(F.col("captured"), F.lit(0))).cast("bigint").alias("captures"))
-    # One row per source: the total is a window over a handful of rows.
-    return out.withColumn("changed_sources", F.count_if(F.col("result") == "changed").over(
-        Window.partitionBy(F.lit(1))).cast("bigint"))
+    # The total is a scalar subquery over the per-source rows.
+    total = out.select(F.count_if(F.col("result") == "changed").cast("bigint")).scalar()
+    return out.withColumn("changed_sources", total)
 
 
 def snapshots_as_of(captures: DataFrame, probe_dates: list[dt.date]) -> DataFrame:
