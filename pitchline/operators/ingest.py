@@ -185,8 +185,8 @@ def advance_state(captures: DataFrame) -> DataFrame:
         snapshot_path(F.col("source"), F.col("c.run_date"), F.col("partition_key")).alias("snapshot"),
         F.col("c.run_date").alias("last_capture_date"),
     )
-    return out.withColumn("source_last_changed",
-                          F.max("last_capture_date").over(Window.partitionBy("source")))
+    per_source = out.groupBy("source").agg(F.max("last_capture_date").alias("source_last_changed"))
+    return out.join(per_source, "source")
 
 
 def classify_sources(landing: DataFrame, register: DataFrame, run_date: dt.date) -> DataFrame:
