@@ -69,3 +69,29 @@ def test_mask_by_tier(spark):
     assert got[(1999, "b")] is None and got[(2000, "a")] == 10
     honesty = metrics.tier_honesty(mart, metrics.load_entries(registry), ["competition", "season", "club_id"])
     assert [tuple(r) for r in honesty.collect()] == [("L1", 1999, "b", "shots", 9)]
+
+
+def test_two_club_slice(spark, sf001):
+    """Two clubs on points, goal difference and shots over four early seasons:
+    every cell is a row, and shots before their era are explicit gaps."""
+    from pyspark.sql import functions as F
+
+    from pitchline.plans.build import LeagueBuild
+    b = LeagueBuild(spark, sf001)
+    seasons = b.club_season.filter(F.col("season").between(1992, 1995)).groupBy("club_id").agg(
+        F.count_distinct("season").alias("n"), F.count(F.lit(1)).alias("rows"))
+    clubs = sorted(r.club_id for r in seasons.filter("n = 4 AND rows = 4").collect())[:2]
+    assert len(clubs) == 2
+    # A made-up request over real club ids.
+    requests = spark.createDataFrame(
+        [("slice", "club_season", clubs, ["points", "goal_difference", "shots"], 1992, 1995, "table", None)],
+        COMPARISON_REQUESTS)
+    problems = cmp.validate_comparisons(requests, b.t.entity_registry, b.t.metric_registry)
+    assert problems.count() == 0
+    rows = cmp.compare(requests, problems, b.metric_values, b.t.metric_registry).collect()
+    assert len(rows) == 24
+    shots = [r for r in rows if r.metric_id == "shots"]
+    assert len(shots) == 8 and all(r.value is None and r.reason == "before_available_from" for r in shots)
+    for r in rows:
+        if r.metric_id != "shots":
+            assert (r.value is None) == (r.rank is None) and (r.value is None) == (r.reason is not None)
