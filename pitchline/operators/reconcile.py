@@ -139,6 +139,16 @@ def merge_matches(detail: DataFrame) -> DataFrame:
     return detail.select(*MERGED_COLUMNS)
 
 
+MATCH_FACT_COLUMNS = [*MATCH_KEY, "match_date", "home_goals", "away_goals", *ERA_COLUMNS, "winner", "sources"]
+
+
+def match_facts(detail: DataFrame) -> DataFrame:
+    """The match table of the core model: one row per merged match with the
+    chosen feed's half-time score, referee and statistics (NULL when the
+    spine supplied the match), the winning feed and the contributing feeds."""
+    return detail.select(*MATCH_FACT_COLUMNS)
+
+
 def per_source_matches(detail: DataFrame) -> DataFrame:
     """One row per feed and match key, with that feed's chosen score."""
     spine = detail.filter(F.col("spine").isNotNull()).select(

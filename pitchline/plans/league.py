@@ -20,6 +20,11 @@ def merge_matches(spark: SparkSession, root: str) -> DataFrame:
     return LeagueBuild(spark, root).merged
 
 
+def match_facts(spark: SparkSession, root: str) -> DataFrame:
+    """One row per match with scores, half-time goals, referee and statistics."""
+    return reconcile.match_facts(LeagueBuild(spark, root).detail)
+
+
 def club_season(spark: SparkSession, root: str) -> DataFrame:
     """Team metrics per club, competition and season (points 3/1/0)."""
     return LeagueBuild(spark, root).club_season

@@ -63,7 +63,7 @@ detail AS (
         CASE WHEN p.source IS NOT NULL AND k.season >= 1993 THEN 'primary' ELSE 'spine' END AS winner,
         k.sources, p.home_goals AS p_home_goals, p.away_goals AS p_away_goals, p.match_date AS p_match_date,
         s.home_goals AS s_home_goals, s.away_goals AS s_away_goals, s.match_date AS s_match_date,
-        p.home_ht_goals, p.away_ht_goals, p.home_shots, p.away_shots, p.home_shots_on_target,
+        p.home_ht_goals, p.away_ht_goals, p.referee, p.home_shots, p.away_shots, p.home_shots_on_target,
         p.away_shots_on_target, p.home_fouls, p.away_fouls, p.home_corners, p.away_corners,
         p.home_cards, p.away_cards
     FROM (SELECT competition, season, home_club_id, away_club_id, list_sort(list(DISTINCT source)) AS sources
@@ -81,6 +81,7 @@ merged AS (
         winner, sources,
         CASE WHEN winner = 'primary' THEN home_ht_goals END AS home_ht_goals,
         CASE WHEN winner = 'primary' THEN away_ht_goals END AS away_ht_goals,
+        CASE WHEN winner = 'primary' THEN referee END AS referee,
         CASE WHEN winner = 'primary' THEN home_shots END AS home_shots,
         CASE WHEN winner = 'primary' THEN away_shots END AS away_shots,
         CASE WHEN winner = 'primary' THEN home_shots_on_target END AS home_shots_on_target,
