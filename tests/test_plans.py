@@ -31,3 +31,19 @@ def test_plan_is_built_in_only(spark, sf0001, name):
     plan = df._jdf.queryExecution().executedPlan().toString()
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan, f"{name}: {bad}"
+
+
+def _scan_nodes(df):
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [line for line in plan.splitlines() if "FileScan parquet" in line or "Scan parquet" in line]
+
+
+def test_filters_and_columns_reach_the_scan(spark, sf0001):
+    from pitchline.plans import ingest as ingest_jobs
+    scans = _scan_nodes(ingest_jobs.payload_fingerprints(spark, sf0001))
+    assert any("IsNotNull(body)" in s for s in scans)
+    scans = _scan_nodes(repos.scan_text_rules(spark, sf0001))
+    assert any("EqualTo(revision,head)" in s for s in scans)
+    scans = _scan_nodes(ingest_jobs.classify_sources(spark, sf0001))
+    landing = [s for s in scans if "feed_landing" in s]
+    assert landing and all("body" not in s.split("ReadSchema:")[-1] for s in landing)
