@@ -96,7 +96,14 @@ def _ordered(rows: DataFrame) -> DataFrame:
 
 
 def _captures(ordered: DataFrame) -> DataFrame:
-    """Captured rows: (source, partition_key, run_date, seq) of each capture."""
+    """Captured rows: (source, partition_key, run_date, seq) of each capture.
+
+    On one run date, with L the digest of the partition's last capture
+    before it, the capture is the first 200 row whose digest is not L. If
+    the date's first digest ``a`` differs from L, ``a`` is captured;
+    otherwise the first digest ``b`` that differs from ``a`` is (if any).
+    So each date only needs (a, b), and the fold over dates carries L.
+    """
     ok = ordered.filter(F.col("status") == 200)
     firsts = ok.groupBy(*PARTITION, "run_date").agg(
         F.min_by(F.struct("seq", "content_sha256"), "seq").alias("a"))
