@@ -20,12 +20,24 @@ from pitchline.sources.tables import Tables
 
 
 class LeagueBuild:
-    def __init__(self, spark: SparkSession, root: str, loaded_until: dt.datetime | None = None):
+    def __init__(self, spark: SparkSession, root: str, loaded_until: dt.datetime | None = None,
+                 entities: DataFrame | None = None):
         """``loaded_until`` leaves out per-season results rows loaded after
-        that instant, rebuilding the state before the latest deliveries."""
+        that instant, rebuilding the state before the latest deliveries.
+
+        ``entities`` (columns ``grain``, ``entity_id``) restricts the marts
+        to those clubs and people. A club's season totals depend only on
+        the matches it played and a person's only on their appearances, so
+        the restricted marts hold exactly the same rows for those entities,
+        while the merge and aggregation work shrinks to them.
+        """
         self.spark = spark
         self.t = Tables(spark, root)
         self.loaded_until = loaded_until
+        self.entities = entities
+
+    def _ids(self, grain: str) -> DataFrame:
+        return self.entities.filter(F.col("grain") == grain).select(F.col("entity_id").alias("_id")).distinct()
 
     # results feeds
     @cached_property
@@ -53,7 +65,14 @@ class LeagueBuild:
 
     @cached_property
     def detail(self) -> DataFrame:
-        return reconcile.merge_detail(self.resolved)
+        rows = self.resolved
+        if self.entities is not None:
+            clubs = self._ids("club_season")
+            keys = reconcile.MATCH_KEY
+            home = rows.join(clubs, rows["home_club_id"] == clubs["_id"], "left_semi").select(*keys)
+            away = rows.join(clubs, rows["away_club_id"] == clubs["_id"], "left_semi").select(*keys)
+            rows = rows.join(home.union(away).distinct(), keys, "left_semi")
+        return reconcile.merge_detail(rows)
 
     @cached_property
     def merged(self) -> DataFrame:
@@ -61,7 +80,12 @@ class LeagueBuild:
 
     @cached_property
     def club_season(self) -> DataFrame:
-        return marts.club_season(self.detail)
+        out = marts.club_season(self.detail)
+        if self.entities is not None:
+            # the opponents of restricted clubs appear with partial seasons
+            clubs = self._ids("club_season")
+            out = out.join(clubs, out["club_id"] == clubs["_id"], "left_semi")
+        return out
 
     # registry
     @cached_property
@@ -83,7 +107,11 @@ class LeagueBuild:
 
     @cached_property
     def appearances(self) -> DataFrame:
-        return players.appearances(self.resolved_players)
+        rows = self.resolved_players
+        if self.entities is not None:
+            people = self._ids("person_season")
+            rows = rows.join(people, rows["person_id"] == people["_id"], "left_semi")
+        return players.appearances(rows)
 
     @cached_property
     def person_season(self) -> DataFrame:

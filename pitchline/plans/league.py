@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pitchline.operators import compare as cmp
 from pitchline.operators import marts, metrics, players, reconcile
@@ -113,9 +114,15 @@ def validate_comparisons(spark: SparkSession, root: str) -> DataFrame:
 
 
 def compare(spark: SparkSession, root: str) -> DataFrame:
-    """Answer every valid comparison request over the metric table."""
-    b = LeagueBuild(spark, root)
-    requests = b.t.comparison_requests
+    """Answer every valid comparison request over the metric table.
+
+    The marts are built only for the entities the requests name: their
+    rows are the same as in the full marts, and the work follows the
+    requests instead of the whole league.
+    """
+    requests = LeagueBuild(spark, root).t.comparison_requests
+    named = requests.select("grain", F.explode("entity_ids").alias("entity_id")).distinct()
+    b = LeagueBuild(spark, root, entities=named)
     problems = cmp.validate_comparisons(requests, b.t.entity_registry, b.t.metric_registry)
     return cmp.compare(requests, problems, b.metric_values, b.t.metric_registry)
 
