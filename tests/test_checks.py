@@ -19,3 +19,16 @@ def test_checks_name_offending_values(spark, sf001):
 
 def test_no_rows_passes(spark):
     fail_if_any(spark.createDataFrame([], "a string"), "nothing", ["a"])
+
+
+def test_alias_proposals_are_constrained(spark, sf001):
+    from pitchline.plans import quality
+    props = quality.propose_aliases(spark, sf001).collect()
+    unresolved = {(r.source, r.entity_type, r.raw_name) for r in quality.unresolved_names(spark, sf001).collect()}
+    registry = {(r.entity_id, r.entity_type) for r in
+                spark.read.parquet(f"{sf001}/entity_registry.parquet").collect()}
+    assert props
+    for p in props:
+        assert (p.source, p.entity_type, p.raw_name) in unresolved
+        assert (p.canonical_id, p.entity_type) in registry
+        assert 0 < p.confidence <= 1 and p.evidence and p.status == "proposed"
