@@ -108,3 +108,30 @@ def test_approx_lead_time_quantiles_rank_bounds(spark, sf001):
             exact = math.ceil(q * n)
             ranks = [i + 1 for i, h in enumerate(hs) if math.isclose(h, value, abs_tol=1e-9)]
             assert any(abs(rk - exact) <= 0.01 * n for rk in ranks), (repo, q, value)
+
+
+def test_automation_report_by_hand(spark, sf001):
+    from pitchline.plans import repos
+    pages_df = load_pages(spark, sf001)
+    prs, pages = python_prs(pages_df.collect())
+    report = {r.repo: r for r in repos.automation_report_frame(spark, sf001).collect()}
+    interventions = {(r.repo, r.number): r for r in
+                     workflow.pr_interventions(api.scan_api_pages(pages_df), pages_df).collect()}
+    for repo in {k[0] for k in pages}:
+        merged = [k for k, pr in prs.items() if k[0] == repo and pr.get("merged_at") is not None]
+        r = report[repo]
+        assert r.merged_pull_requests == len(merged)
+        autonomous = sum(1 for k in merged if interventions[k].human_commits == 0)
+        assert (r.autonomous, r.human_touched) == (autonomous, len(merged) - autonomous)
+        if merged:
+            share = float((Decimal(autonomous) / Decimal(len(merged))).quantize(Decimal("0.001"), ROUND_HALF_UP))
+            mean = float((Decimal(sum(interventions[k].interventions for k in merged)) / Decimal(len(merged)))
+                         .quantize(Decimal("0.01"), ROUND_HALF_UP))
+            assert (r.share_autonomous, r.interventions_mean) == (share, mean)
+        else:
+            assert r.share_autonomous is None and r.interventions_mean is None
+        lanes = {}
+        for k in merged:
+            lane = "data" if "data" in [x["name"] for x in prs[k].get("labels") or []] else "code"
+            lanes[lane] = lanes.get(lane, 0) + 1
+        assert dict(r.merged_by_lane) == lanes
