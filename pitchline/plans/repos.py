@@ -98,7 +98,9 @@ def automation_report(spark: SparkSession, root: str, generated_at=None, out: st
     """
     report = automation_report_frame(spark, root, generated_at)
     target = out or new_folder(spark, "automation-report")
-    report.repartition("repo").write.mode("errorifexists").partitionBy("repo").json(target)
+    # One folder per repository; the document keeps its repo field.
+    (report.withColumn("repository", F.col("repo")).repartition("repository")
+     .write.mode("errorifexists").partitionBy("repository").json(target))
     log.info("automation reports written to %s", target)
     return report
 

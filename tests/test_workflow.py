@@ -135,3 +135,19 @@ def test_automation_report_by_hand(spark, sf001):
             lane = "data" if "data" in [x["name"] for x in prs[k].get("labels") or []] else "code"
             lanes[lane] = lanes.get(lane, 0) + 1
         assert dict(r.merged_by_lane) == lanes
+
+
+def test_reports_written_per_repository(spark, sf001, tmp_path):
+    import json as js
+    from pitchline.plans import repos
+    out = str(tmp_path / "reports")
+    report = repos.automation_report(spark, sf001, out=out)
+    repos_seen = {r.repo for r in report.collect()}
+    folders = [d for d in os.listdir(out) if d.startswith("repository=")]
+    assert len(folders) == len(repos_seen)
+    docs = []
+    for d in folders:
+        for f in os.listdir(os.path.join(out, d)):
+            if f.endswith(".json"):
+                docs += [js.loads(line) for line in open(os.path.join(out, d, f)) if line.strip()]
+    assert sorted(d["repo"] for d in docs) == sorted(repos_seen)
