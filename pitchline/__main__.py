@@ -31,9 +31,10 @@ def main(argv=None) -> None:
     parser.add_argument("root", help="folder holding the input tables as <table>.parquet")
     parser.add_argument("--out", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to show when not writing")
-    parser.add_argument("--master", default=None, help="Spark master for a local run")
+    parser.add_argument("--master", default=None,
+                        help="Spark master; by default the launcher's (spark-submit) or local")
     args = parser.parse_args(argv)
-    spark = build_session(args.master) if args.master else build_session()
+    spark = build_session(args.master, shuffle_partitions=None)
     result = jobs[args.job](spark, args.root)
     if result is None:
         print(f"{args.job}: passed")
