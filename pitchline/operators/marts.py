@@ -179,3 +179,21 @@ def season_improvement(club_seasons: DataFrame) -> DataFrame:
                       (F.col("ppm") - F.col("previous_ppm")).alias("delta"))
     return out.withColumn(
         "rank", F.rank().over(Window.partitionBy("season").orderBy(F.desc("delta"))).cast("int"))
+
+
+def club_form_table(detail: DataFrame, length: int = 5) -> DataFrame:
+    """Table of each competition season over every club's last ``length``
+    matches of the season: form points, goal difference and goals for, and
+    the position they give (ties share a position)."""
+    rows = _scored_sides(detail)
+    latest = Window.partitionBy(*CLUB_SEASON_KEY).orderBy(F.desc("match_date"), F.desc("opponent_id"))
+    last = rows.withColumn("_n", F.row_number().over(latest)).filter(F.col("_n") <= length)
+    form = last.groupBy(*CLUB_SEASON_KEY).agg(
+        F.count(F.lit(1)).alias("form_matches"),
+        F.sum("points").cast("bigint").alias("form_points"),
+        F.sum(F.col("goals_for") - F.col("goals_against")).cast("bigint").alias("form_goal_difference"),
+        F.sum("goals_for").cast("bigint").alias("form_goals_for"),
+    )
+    table = Window.partitionBy("competition", "season").orderBy(
+        F.desc("form_points"), F.desc("form_goal_difference"), F.desc("form_goals_for"))
+    return form.withColumn("position", F.rank().over(table).cast("int"))

@@ -56,6 +56,11 @@ def rolling_form(spark: SparkSession, root: str) -> DataFrame:
     return marts.rolling_form(LeagueBuild(spark, root).detail)
 
 
+def club_form_table(spark: SparkSession, root: str) -> DataFrame:
+    """Each competition season ranked on every club's last five matches."""
+    return marts.club_form_table(LeagueBuild(spark, root).detail)
+
+
 def league_table_as_of(spark: SparkSession, root: str) -> DataFrame:
     """Standings of every competition season after each match date."""
     return marts.league_table_as_of(LeagueBuild(spark, root).detail)
