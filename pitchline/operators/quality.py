@@ -16,18 +16,18 @@ from pitchline.sources.results import STAT_COLUMNS
 IN_PROGRESS_SEASON = 2025
 
 
-def name_occurrences(sources: list[tuple[DataFrame, str, str, str]]) -> DataFrame:
+def name_occurrences(sources: list[tuple[DataFrame, F.Column, str, str]]) -> DataFrame:
     """(source, entity_type, raw_name, rows) counted over every named column.
 
-    ``sources`` lists (table, source value or column, entity_type, name column).
-    Counting happens per table before the union, so only distinct names
-    travel to the final shuffle.
+    ``sources`` lists (table, source column, entity_type, name column); the
+    source is a literal for single-feed tables or a column of the table.
+    The union is grouped with partial aggregation, so only distinct names
+    per task travel to the final shuffle.
     """
     parts = []
     for df, source, entity_type, name_col in sources:
-        src = F.col(source[1:]) if source.startswith("@") else F.lit(source)
         parts.append(df.select(
-            src.alias("source"), F.lit(entity_type).alias("entity_type"), F.col(name_col).alias("raw_name"))
+            source.alias("source"), F.lit(entity_type).alias("entity_type"), F.col(name_col).alias("raw_name"))
             .filter(F.col("raw_name").isNotNull()))
     allp = parts[0]
     for p in parts[1:]:

@@ -18,18 +18,19 @@ log = logging.getLogger("pitchline")
 def _occurrences(b: LeagueBuild) -> DataFrame:
     t = b.t
     pm, sh = t.player_match_rows, t.shot_rows
+    feed = F.col("row_source")
     return quality.name_occurrences([
-        (t.results_history, "spine", "club", "home"),
-        (t.results_history, "spine", "club", "visitor"),
-        (t.season_results, "primary", "club", "home_team"),
-        (t.season_results, "primary", "club", "away_team"),
-        (pm, "@row_source", "club", "club_name"),
-        (pm, "@row_source", "club", "opponent_name"),
-        (sh, "shotmap", "club", "club_name"),
-        (sh, "shotmap", "club", "opponent_name"),
-        (t.club_ratings, "ratings", "club", "club_name"),
-        (pm, "@row_source", "person", "player_name"),
-        (sh, "shotmap", "person", "player_name"),
+        (t.results_history, F.lit("spine"), "club", "home"),
+        (t.results_history, F.lit("spine"), "club", "visitor"),
+        (t.season_results, F.lit("primary"), "club", "home_team"),
+        (t.season_results, F.lit("primary"), "club", "away_team"),
+        (pm, feed, "club", "club_name"),
+        (pm, feed, "club", "opponent_name"),
+        (sh, F.lit("shotmap"), "club", "club_name"),
+        (sh, F.lit("shotmap"), "club", "opponent_name"),
+        (t.club_ratings, F.lit("ratings"), "club", "club_name"),
+        (pm, feed, "person", "player_name"),
+        (sh, F.lit("shotmap"), "person", "player_name"),
     ])
 
 
