@@ -7,7 +7,6 @@ table; ``run_date`` may be given explicitly as a date or ISO text.
 from __future__ import annotations
 
 import datetime as dt
-import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +15,6 @@ from pitchline.operators import ingest
 from pitchline.session import new_folder
 from pitchline.sources.tables import Tables
 
-log = logging.getLogger("pitchline")
 
 SNAPSHOT_SCHEMA = (
     "partition_key string, content_sha256 string, uncompressed_bytes bigint, body binary, "

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +11,6 @@ from pitchline.operators.reconcile import alias_lookup, attach_id
 from pitchline.operators.marts import tier_of
 from pitchline.plans.build import LeagueBuild
 
-log = logging.getLogger("pitchline")
 
 
 def _occurrences(b: LeagueBuild) -> DataFrame:
