@@ -77,7 +77,10 @@ def club_season_stream_run(spark: SparkSession, folder: str, aliases: DataFrame,
 def club_season_stream(spark: SparkSession, root: str) -> DataFrame:
     """Club standings maintained from the per-season results read as a stream."""
     t = Tables(spark, root)
-    table, _ = club_season_stream_run(spark, t.root, t.name_aliases, new_folder(spark, "club-season-stream"))
+    state = new_folder(spark, "club-season-stream")
+    table, unresolved = club_season_stream_run(spark, t.root, t.name_aliases, state)
+    # Rows whose names did not resolve are kept as a report beside the state.
+    unresolved.write.mode("overwrite").parquet(f"{state}/unresolved")
     return table
 
 
