@@ -72,6 +72,7 @@ def test_interventions_and_medians(spark, sf001):
 
 
 def test_upper_median_and_rounding(spark):
+    # Made-up pull requests with lead times of 1 to 4 hours and 18 seconds.
     rows = [("r", i, "closed", dt.datetime(2025, 1, 1), dt.datetime(2025, 1, 1) + dt.timedelta(hours=h), True,
              [], None, None, None) for i, h in enumerate([1, 2, 3, 4])]
     rows.append(("r", 9, "closed", dt.datetime(2025, 1, 1), dt.datetime(2025, 1, 1, 0, 0, 18), True, [], None, None, None))
