@@ -10,7 +10,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchline.llm import byte_bpe, exact_copies, mixing, personal_data, token_counts, toxicity
+from pitchline.llm import byte_bpe, exact_copies, mixing, near_copies, personal_data, token_counts, toxicity, vector_forest
+from pitchline.llm import repeated_passages as passages
+from pitchline.llm import web_archive as archives
 from pitchline.llm.storage import table
 
 LONG_DOCUMENT_TOKENS = 4096
@@ -73,3 +75,25 @@ def mixed_corpus(spark: SparkSession, root: str) -> DataFrame:
     """Each use of a document in a mix where no source is read over twice as often as another."""
     mixed = mixing.mix_sources(table(spark, root, "documents"), with_rows=False)
     return mixed.withColumnRenamed("id", "doc_id")
+
+
+def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share at least 80 % of their two-word shingles."""
+    return near_copies.near_copies(table(spark, root, "documents"), width=2, percent=80)
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the passages of 20 words and more that occurred before."""
+    cut = passages.remove_repeated_passages(table(spark, root, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def web_archive(spark: SparkSession, root: str) -> DataFrame:
+    """All pages written to archives and read back."""
+    index = archives.write_archives(table(spark, root, "pages"))
+    return archives.read_records(index).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    return vector_forest.nearest(table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
