@@ -29,6 +29,8 @@ from pitchline.llm.storage import stored
 from pitchline.llm.words import window_hashes, word_hashes
 
 BITMAP_BITS = 26
+YIELD_ROWS = 1 << 19
+NO_ID = -(1 << 63)
 
 
 def anchors(words: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -71,33 +73,49 @@ def _repeated_anchors(texts: DataFrame, width: int) -> np.ndarray:
 
 
 def _candidates(texts: DataFrame, width: int) -> DataFrame:
-    """``window``, ``id`` and ``start`` of the windows that may occur more than once."""
+    """``window``, ``id``, ``start`` and ``again`` of the windows that may occur more than once.
+
+    ``again`` marks windows that started before in the same document.
+    """
     repeated = texts.sparkSession.sparkContext.broadcast(_repeated_anchors(texts, width))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bits = repeated.value
         for batch in batches:
+            found, held = [], 0
             for doc_id, text in zip(batch["id"], batch["text"], strict=True):
                 words = word_hashes(text.encode("utf-8", "surrogatepass"))
                 bucket = _bucket(anchors(words, width)[0])
                 starts = np.flatnonzero((bits[bucket >> 3] >> (bucket & 7).astype(np.uint8)) & 1)
-                if len(starts):
-                    yield pd.DataFrame({"window": window_hashes(words, width)[starts].view(np.int64),
-                                        "id": pd.array([doc_id] * len(starts), dtype="Int64"), "start": starts})
+                if not len(starts):
+                    continue
+                windows = window_hashes(words, width)[starts].view(np.int64)
+                again = np.ones(len(starts), dtype=bool)
+                again[np.unique(windows, return_index=True)[1]] = False
+                found.append((windows, np.full(len(starts), doc_id), starts, again))
+                held += len(starts)
+                if held > YIELD_ROWS:
+                    yield _frame(found)
+                    found, held = [], 0
+            if found:
+                yield _frame(found)
+
+    return texts.mapInPandas(run, "window bigint, id bigint, start int, again boolean")
+
 
-    return texts.mapInPandas(run, "window bigint, id bigint, start int")
+def _frame(found: list[tuple]) -> pd.DataFrame:
+    return pd.DataFrame(dict(zip(("window", "id", "start", "again"), map(np.concatenate, zip(*found, strict=True)), strict=True)))
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 20) -> DataFrame:
     """Per row: id, ``n_words``, ``n_removed`` and ``text``, the words that stay joined by single spaces."""
-    texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    windows = stored(_candidates(texts, width), "passage-windows")
-    place = F.struct("id", "start")
-    first = windows.groupBy("window").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last")
-    later = windows.join(first.select("window", "first"), "window").where(place > F.col("first"))
-    # Null ids get a key of their own, as null equals nothing in a join.
-    key = F.struct(F.coalesce("id", F.lit(0)).alias("id"), F.col("id").isNull().alias("none")).alias("key")
-    repeats = stored(later.groupBy(key).agg(F.collect_set("start").alias("starts")), "passage-repeats")
+    rows = docs.select(F.col(id_col).cast("bigint").alias("given"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    rows = rows.withColumn("id", F.coalesce("given", F.lit(NO_ID)))
+    windows = _candidates(rows.select("id", "text"), width)
+    first = windows.groupBy("window").agg(F.min("id").alias("first"), F.max("id").alias("last"), F.max("again").alias("within"))
+    first = first.where("first < last or within").select("window", "first")
+    later = windows.join(first, "window").where("again or id > first")
+    repeats = stored(later.groupBy("id").agg(F.collect_set("start").alias("starts")), "passage-repeats")
 
     @F.pandas_udf("n_words bigint, n_removed bigint, text string")
     def cut(rows: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
@@ -118,5 +136,5 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
                 result.append((count, removed, b" ".join(words).decode("utf-8", "surrogatepass")))
             yield pd.DataFrame(result, columns=["n_words", "n_removed", "text"])
 
-    joined = texts.withColumn("key", key).join(repeats, "key", "left")
-    return joined.select(F.col("id").alias(id_col), cut("text", "starts").alias("cut")).select(id_col, "cut.*")
+    joined = rows.join(repeats, "id", "left")
+    return joined.select(F.col("given").alias(id_col), cut("text", "starts").alias("cut")).select(id_col, "cut.*")
