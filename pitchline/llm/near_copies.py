@@ -7,7 +7,10 @@ the pigeonhole principle two signatures that differ in fewer than
 therefore indexed once for each symbol left out, and texts that share an
 entry are candidates: all pairs under that distance are found, and most
 beyond it (a pair at similarity 0.8 is missed about 3 times in a million).
-Candidates are confirmed on their full shingle sets.
+A sketch then rules out most unlike pairs: it holds one bit for each of
+``SKETCH_BITS`` parts of the hash range, set when the part has an odd number of
+shingles, so two sketches differ in at most as many bits as the sets do in
+shingles. What is left is confirmed on the full shingle sets.
 
 Groups of any size are handled without listing their pairs. Texts with the
 same set are one class. In each index entry, all classes are first compared
@@ -36,8 +39,11 @@ from pitchline.llm.words import mix, shingles
 CHUNKS = 12
 CHUNK_SYMBOLS = 6
 SYMBOL_BITS = 10
-# Pairs with fewer equal symbols are over five standard deviations below similarity 0.8.
-LEAST_EQUAL = 0.55
+SKETCH_BITS = 1024
+# Documents that take part in a candidate pair are first picked by a hash of
+# their id with this many values, so the table of picks can be broadcast.
+PICKS = 1 << 20
+SKETCH = [f"bits_{part}" for part in range(SKETCH_BITS // 64)]
 _SIZE = CHUNKS * CHUNK_SYMBOLS
 _FACTORS = mix(np.arange(1, _SIZE + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
 _OFFSETS = mix(np.arange(1001, _SIZE + 1001, dtype=np.uint64)).astype(np.uint32)
@@ -75,21 +81,31 @@ def _entries(signatures: pd.Series) -> pd.Series:
     return pd.Series(list(index_entries(_table_of(signatures))), dtype=object)
 
 
-@F.pandas_udf(T.DoubleType())
-def _equal_share(left: pd.Series, right: pd.Series) -> pd.Series:
-    return pd.Series((_table_of(left) == _table_of(right)).mean(axis=1))
+def sketch(hashes: np.ndarray) -> list[int]:
+    """Parity of the number of hashes in each part of the hash range, as 64-bit numbers."""
+    counts = np.bincount((hashes & np.uint64(SKETCH_BITS - 1)).astype(np.int64), minlength=SKETCH_BITS)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64).tolist()
+
+
+def _may_be_alike(left: str, right: str, percent: int) -> Column:
+    """False only for pairs whose sets differ in too many shingles for the similarity."""
+    differ = sum((F.bit_count(F.col(f"{left}.{part}").bitwiseXOR(F.col(f"{right}.{part}"))) for part in SKETCH), F.lit(0))
+    total = F.col(f"{left}.size") + F.col(f"{right}.size")
+    return differ * (100 + percent) <= total * (100 - percent)
 
 
 def _signed(text: Column, width: int) -> Column:
-    @F.pandas_udf("n_shingles bigint, set_id binary, signature binary")
+    fields = ", ".join(f"{part} bigint" for part in SKETCH)
+
+    @F.pandas_udf(f"n_shingles bigint, set_id binary, signature binary, {fields}")
     def run(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for text in texts:
             found = shingles(text, width)
             # Two sums of independent hashes tell sets apart.
             sums = [mix(found + np.uint64(salt)).sum(dtype=np.uint64) for salt in (1, 2)]
-            rows.append((len(found), np.array(sums).tobytes(), signature(found).tobytes() if len(found) else None))
-        return pd.DataFrame(rows, columns=["n_shingles", "set_id", "signature"])
+            rows.append((len(found), np.array(sums).tobytes(), signature(found).tobytes() if len(found) else None, *sketch(found)))
+        return pd.DataFrame(rows, columns=["n_shingles", "set_id", "signature", *SKETCH])
 
     return run(text)
 
@@ -102,13 +118,13 @@ def _sets(text: Column, width: int) -> Column:
     return run(text)
 
 
-def _confirmed(pairs: DataFrame, signed: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+def _confirmed(close: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose full sets reach the similarity."""
-    marks = signed.select("id", "signature")
-    close = pairs.join(marks.toDF("a", "left"), "a").join(marks.toDF("b", "right"), "b")
-    close = stored(close.where(_equal_share("left", "right") >= LEAST_EQUAL).select("a", "b"), "near-candidates")
+    close = stored(close, "near-candidates")
     needed = close.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = stored(texts.join(needed, "id", "left_semi").select("id", _sets(F.col("text"), width).alias("set")), "near-sets")
+    pick = F.pmod(F.xxhash64("id"), F.lit(PICKS)).alias("pick")
+    picked = texts.withColumn("pick", pick).join(F.broadcast(needed.select(pick).distinct()), "pick", "left_semi")
+    sets = stored(picked.join(needed, "id", "left_semi").select("id", _sets(F.col("text"), width).alias("set")), "near-sets")
     both = close.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
     shared = F.size(F.array_intersect("left", "right"))
     union = F.size("left") + F.size("right") - shared
@@ -123,6 +139,7 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     signed = stored(texts.select("id", _signed(F.col("text"), width).alias("s")).select("id", "s.*"), "near-signatures")
+    marks = F.struct(F.col("n_shingles").alias("size"), *SKETCH)
     linkable = signed.where("id is not null and signature is not null")
 
     # One document stands for all that have the same set.
@@ -136,7 +153,9 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     met = stored(entries.join(met, "entry"), "near-entries")
     hubs = met.select(F.col("id").alias("a"), F.explode(F.array("first", "last")).alias("b")).where("a != b")
     hubs = hubs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    links = _confirmed(hubs, single, texts, width, percent)
+    marked = single.select("id", marks.alias("marks"))
+    hubs = hubs.join(marked.toDF("a", "left"), "a").join(marked.toDF("b", "right"), "b")
+    links = _confirmed(hubs.where(_may_be_alike("left", "right", percent)).select("a", "b"), texts, width, percent)
 
     # What the comparison with two members per entry may have left apart.
     joined = connected_components(links)
@@ -144,10 +163,11 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     placed = placed.withColumn("component", F.coalesce("component", "id"))
     sizes = placed.groupBy("entry", "component").agg(F.count("*").alias("size"))
     mixed = sizes.groupBy("entry").agg(F.count("*").alias("components"), F.max_by("component", F.struct("size", "component")).alias("main"))
-    mixed = stored(placed.join(mixed.where("components > 1"), "entry"), "near-mixed")
-    rest = mixed.where("component != main").select("entry", F.col("id").alias("a"), F.col("component").alias("of"))
-    apart = rest.join(mixed, "entry").where("component != of").select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b"))
-    more = _confirmed(apart.distinct().join(hubs, ["a", "b"], "left_anti"), single, texts, width, percent)
+    mixed = placed.join(mixed.where("components > 1"), "entry")
+    mixed = stored(mixed.join(marked.withColumnRenamed("marks", "left"), "id"), "near-mixed")
+    rest = mixed.where("component != main").select("entry", F.col("id").alias("a"), F.col("component").alias("of"), F.col("left").alias("right"))
+    apart = rest.join(mixed, "entry").where((F.col("component") != F.col("of")) & _may_be_alike("left", "right", percent))
+    more = _confirmed(apart.select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct(), texts, width, percent)
 
     components = connected_components(same.union(links).union(more)).withColumnRenamed("node", "id")
     result = signed.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
