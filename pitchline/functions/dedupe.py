@@ -24,12 +24,14 @@ def latest_by(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     the job with an error naming ``label`` and the key.
     """
     rest = [c for c in df.columns if c not in keys]
+    # The hash skips NULLs, so which columns are NULL is hashed as well.
+    values = [v for c in rest for v in (F.col(c), F.col(c).isNull())]
     ranked = Window.partitionBy(*keys).orderBy(*[F.col(o).desc_nulls_last() for o in order])
     out = df.withColumn("_rn", F.row_number().over(ranked))
     if not check_ties:
         return out.filter(F.col("_rn") == 1).drop("_rn")
     out = out.withColumn("_top", F.rank().over(ranked) == 1) \
-        .withColumn("_h", F.when(F.col("_top"), F.xxhash64(*[F.col(c) for c in rest])))
+        .withColumn("_h", F.when(F.col("_top"), F.xxhash64(*values)))
     whole = Window.partitionBy(*keys)
     out = out.withColumn("_same", F.min("_h").over(whole) == F.max("_h").over(whole)).filter(F.col("_rn") == 1)
     key_text = F.concat_ws(", ", *[F.concat(F.lit(f"{k}="), F.coalesce(F.col(k).cast("string"), F.lit("NULL")))

@@ -126,6 +126,25 @@ def resolve_shots(staged_shots: DataFrame, aliases: DataFrame) -> DataFrame:
     return s.filter(F.col("club_id").isNotNull() & F.col("opponent_id").isNotNull()).drop("_src")
 
 
+def xg_rollup_players(staged_shots: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Shots, goals, xG and non-penalty xG per player, competition and season.
+
+    Shots of players without a single approved shot-map alias are left out.
+    A NULL xg makes every sum containing it NULL.
+    """
+    shots = staged_shots.withColumn("_src", F.lit("shotmap"))
+    shots = attach_id(shots, alias_lookup(aliases), "person", "player_name", "person_id", "_src")
+    open_play = F.col("situation") != "penalty"
+
+    def total(counted: F.Column) -> F.Column:
+        unknown = F.count_if(counted & F.col("xg").isNull())
+        return F.when(unknown == 0, F.coalesce(F.sum(F.when(counted, F.col("xg"))), F.lit(0.0)))
+
+    return shots.filter(F.col("person_id").isNotNull()).groupBy("competition", "season", "person_id").agg(
+        F.count("*").alias("shots"), F.count_if(F.col("outcome") == "goal").alias("goals"),
+        total(F.lit(True)).alias("xg"), total(open_play).alias("npxg"))
+
+
 def xg_rollup(resolved_shots: DataFrame) -> DataFrame:
     """Team xG and non-penalty xG for and against per club, competition and season.
 

@@ -2,78 +2,65 @@
 
 A proposal never approves itself: it carries evidence and a confidence,
 and only ids that exist in the registry are proposed. Candidates come from
-context shared with already resolved rows, matched by equi-joins on a
-blocking key (never all pairs of names):
-
-* a club name: the competition-season it plays in and the first five
-  letters of its name;
-* a person name: the club-season it plays for and its surname.
+context shared with rows that are already resolved, by equi-joins: a club
+name is compared with the clubs of the competition seasons it plays in, a
+person's name with the people of the club seasons it plays for. The size
+of a league or a squad bounds the candidates of a name.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def club_stem(name) -> F.Column:
-    return F.substring(F.lower(F.regexp_replace(name, r"[^\p{L}]", "")), 1, 5)
+def similarity(left: Column, right: Column) -> Column:
+    """1 for equal names, 0 for names without a letter in place; case and punctuation do not count."""
+    plain = [F.lower(F.regexp_replace(name, r"[^\p{L}\p{N}]", "")) for name in (left, right)]
+    return 1 - F.levenshtein(*plain) / F.greatest(*map(F.length, plain), F.lit(1))
 
 
-def surname(name) -> F.Column:
-    return F.lower(F.element_at(F.split(F.trim(name), r"\s+"), -1))
+def _agreeing(names: DataFrame, contexts: DataFrame, place: list[str], known_id: str, registry: DataFrame,
+              entity_type: str) -> DataFrame:
+    """Per name and candidate: the places where both occur, of all places of the name."""
+    wanted = names.filter(F.col("entity_type") == entity_type).select("source", "raw_name")
+    places = contexts.join(wanted, ["source", "raw_name"], "left_semi").select("source", "raw_name", *place).distinct()
+    known = contexts.filter(F.col(known_id).isNotNull()).select(*place, F.col(known_id).alias("canonical_id")).distinct()
+    hits = places.join(known, place).groupBy("source", "raw_name", "canonical_id").agg(F.count("*").alias("agreeing"))
+    totals = places.groupBy("source", "raw_name").agg(F.count("*").alias("contexts"))
+    hits = hits.join(totals, ["source", "raw_name"]).withColumn("entity_type", F.lit(entity_type))
+    return hits.join(registry, ["canonical_id", "entity_type"])
 
 
 def propose_aliases(unresolved: DataFrame, club_contexts: DataFrame, person_contexts: DataFrame,
                     entities: DataFrame) -> DataFrame:
-    """Proposed (source, entity_type, raw_name, canonical_id) with confidence and evidence.
+    """The best candidates of every unresolved name, with confidence and evidence.
 
     ``club_contexts``: (source, raw_name, competition, season, club_id)
     rows, ``club_id`` NULL when the row's name is unresolved.
     ``person_contexts``: (source, raw_name, club_id, season, person_id).
-    Confidence is the share of the name's contexts that agree with the
-    candidate, divided by the number of candidates.
+    Confidence is the share of the name's contexts that the candidate
+    shares, times the similarity of both names. A name without any
+    candidate has one row with a NULL id and status ``unmatched``.
     """
-    names = unresolved.select("source", "entity_type", "raw_name")
+    names = unresolved.select("source", "entity_type", "raw_name").distinct()
     registry = entities.select(F.col("entity_id").alias("canonical_id"), "entity_type", "name").distinct()
-
-    club_names = names.filter(F.col("entity_type") == "club")
-    cctx = club_contexts.join(club_names.drop("entity_type"), ["source", "raw_name"], "left_semi") \
-        .select("source", "raw_name", "competition", "season").distinct() \
-        .withColumn("k", club_stem(F.col("raw_name")))
-    known_clubs = club_contexts.filter(F.col("club_id").isNotNull()).select(
-        "competition", "season", F.col("club_id").alias("canonical_id")).distinct() \
-        .join(registry.filter(F.col("entity_type") == "club"), "canonical_id") \
-        .withColumn("k", club_stem(F.col("name")))
-    club_hits = cctx.join(known_clubs, ["competition", "season", "k"]).select(
-        "source", "raw_name", "canonical_id", "entity_type")
-    club_total = cctx.groupBy("source", "raw_name").agg(F.count(F.lit(1)).alias("contexts"))
-
-    person_names = names.filter(F.col("entity_type") == "person")
-    pctx = person_contexts.join(person_names.drop("entity_type"), ["source", "raw_name"], "left_semi") \
-        .filter(F.col("club_id").isNotNull()).select("source", "raw_name", "club_id", "season").distinct() \
-        .withColumn("k", surname(F.col("raw_name")))
-    known_people = person_contexts.filter(F.col("person_id").isNotNull()).select(
-        "club_id", "season", F.col("person_id").alias("canonical_id")).distinct() \
-        .join(registry.filter(F.col("entity_type") == "person"), "canonical_id") \
-        .withColumn("k", surname(F.col("name")))
-    person_hits = pctx.join(known_people, ["club_id", "season", "k"]).select(
-        "source", "raw_name", "canonical_id", "entity_type")
-    person_total = pctx.groupBy("source", "raw_name").agg(F.count(F.lit(1)).alias("contexts"))
-
-    hits = club_hits.unionByName(person_hits)
-    totals = club_total.withColumn("entity_type", F.lit("club")).unionByName(
-        person_total.withColumn("entity_type", F.lit("person")))
-    per = hits.groupBy("source", "entity_type", "raw_name", "canonical_id").agg(
-        F.count(F.lit(1)).alias("agreeing"))
-    per = per.join(totals, ["source", "entity_type", "raw_name"])
-    w_candidates = F.count(F.lit(1)).over(Window.partitionBy("source", "entity_type", "raw_name"))
-    per = per.withColumn("candidates", w_candidates)
-    confidence = F.round(F.col("agreeing") / F.col("contexts") / F.col("candidates"), 3)
-    why = F.when(F.col("entity_type") == "club", F.lit("same competition, season and name stem"))\
-        .otherwise(F.lit("same club, season and surname"))
-    evidence = F.format_string("%s in %d of %d contexts; %d candidate(s)", why, F.col("agreeing"),
-                               F.col("contexts"), F.col("candidates"))
-    return per.select("source", "entity_type", "raw_name", "canonical_id",
-                      confidence.alias("confidence"), evidence.alias("evidence"),
-                      F.lit("proposed").alias("status"))
+    hits = _agreeing(names, club_contexts, ["competition", "season"], "club_id", registry, "club").unionByName(
+        _agreeing(names, person_contexts.filter(F.col("club_id").isNotNull()), ["club_id", "season"], "person_id",
+                  registry, "person"))
+    alike = similarity(F.col("raw_name"), F.col("name"))
+    hits = hits.withColumn("alike", alike).withColumn("confidence", F.round(F.col("agreeing") / F.col("contexts") * alike, 3))
+    # An id may be registered under several names; the closest counts.
+    key = ["source", "entity_type", "raw_name"]
+    hits = hits.groupBy(*key, "canonical_id").agg(F.max(F.struct("confidence", "alike", "agreeing", "contexts")).alias("h"))
+    best = hits.select(*key, "canonical_id", "h.*").filter(F.col("confidence") > 0)
+    best = best.withColumn("_rank", F.rank().over(Window.partitionBy(*key).orderBy(F.desc("confidence")))).filter("_rank = 1")
+    place = F.when(F.col("entity_type") == "club", "competition seasons").otherwise("club seasons")
+    evidence = F.format_string("shares %d of %d %s; names %d %% alike", "agreeing", "contexts", place,
+                               F.round(F.col("alike") * 100).cast("int"))
+    found = names.join(best, key, "left")
+    matched = F.col("canonical_id").isNotNull()
+    return found.select(
+        *key, "canonical_id", "confidence",
+        F.when(matched, evidence).otherwise("no registered name shares a place with it").alias("evidence"),
+        F.when(matched, "proposed").otherwise("unmatched").alias("status"))

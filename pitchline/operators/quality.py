@@ -235,7 +235,7 @@ def check_columns(merged: DataFrame, primary: DataFrame, season_results: DataFra
 
     m = m.select(F.inline(F.array(
         rule("match_date", "not_null", "a"), rule("home_goals", "not_null", "b"),
-        rule("away_goals", "not_null", "c"), rule("winner", "accepted_values", "d"),
+        rule("away_goals", "not_null", "c"), rule("winner", "accepted", "d"),
     )))
     ukey = ["competition", "season", "home_team", "away_team"]
     u = primary.groupBy(*ukey).agg(F.count(F.lit(1)).alias("n")).agg(
@@ -245,7 +245,7 @@ def check_columns(merged: DataFrame, primary: DataFrame, season_results: DataFra
     a = season_results.agg(F.count_if(
         F.col("result_code").isNotNull() & ~F.col("result_code").isin("H", "D", "A")).alias("failing_rows"))
     a = a.select(F.lit("season_results").alias("table_name"), F.lit("result_code").alias("columns"),
-                 F.lit("accepted_values").alias("test"), "failing_rows")
+                 F.lit("accepted").alias("test"), "failing_rows")
     return m.unionByName(u).unionByName(a).select(
         "table_name", "columns", "test", F.col("failing_rows").cast("bigint"))
 

@@ -96,11 +96,12 @@ def snapshots_as_of(spark: SparkSession, root: str) -> DataFrame:
 def captured_bodies(landing: DataFrame, captures: DataFrame) -> DataFrame:
     """The landing rows of the given captures, bodies included.
 
-    Only capture keys travel to the join; bodies stay on the landing side.
+    A payload that landed twice at the same instant is one capture.
     """
     keys = captures.select("source", "partition_key", "run_date", "received_at", "content_sha256")
     rows = landing.filter(F.col("status") == 200).withColumn("content_sha256", F.sha2("body", 256))
     return rows.join(keys, ["source", "partition_key", "run_date", "received_at", "content_sha256"], "left_semi") \
+        .dropDuplicates(["source", "partition_key", "run_date"]) \
         .withColumn("uncompressed_bytes", F.octet_length("body").cast("bigint"))
 
 

@@ -102,6 +102,12 @@ def xg_rollup(spark: SparkSession, root: str) -> DataFrame:
     return LeagueBuild(spark, root).xg
 
 
+def xg_rollup_players(spark: SparkSession, root: str) -> DataFrame:
+    """Shots, goals and xG per player, competition and season."""
+    b = LeagueBuild(spark, root)
+    return players.xg_rollup_players(b.staged_shots, b.aliases)
+
+
 def difference_makers(spark: SparkSession, root: str) -> DataFrame:
     """Top three players by share of their club's xG per club season."""
     return players.difference_makers(LeagueBuild(spark, root).resolved_players)

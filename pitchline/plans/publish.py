@@ -53,11 +53,12 @@ def evaluate_gates(b: LeagueBuild) -> list:
     return quality.gate_report(gate_frames(b)).collect()
 
 
-def publish_if_clean(b: LeagueBuild, marts: dict[str, DataFrame], target: str | None = None) -> str | None:
-    """Write the marts when every gate passes; otherwise write nothing.
+def publish_if_clean(b: LeagueBuild, marts: dict[str, DataFrame], target: str | None = None,
+                     allowed: bool = True) -> str | None:
+    """Write the marts when every gate passes and the caller allows it; otherwise write nothing.
 
-    Returns the versioned folder written, or None when a gate failed (the
-    failing gates and their counts are logged).
+    Returns the versioned folder written, or None when nothing was (failing
+    gates and their counts are logged).
     """
     report = evaluate_gates(b)
     try:
@@ -65,6 +66,8 @@ def publish_if_clean(b: LeagueBuild, marts: dict[str, DataFrame], target: str |
     except quality.GateFailure as failure:
         log.warning("nothing published: %s", failure)
         return None
+    if not allowed:
+        return None
     folder = target or new_folder(b.spark, "marts-" + dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S"))
     for name, df in marts.items():
         write_mart(df, f"{folder}/{name}")
@@ -84,12 +87,12 @@ def core_build(spark: SparkSession, root: str, target: str | None = None) -> Dat
     """Resolve, merge, aggregate and gate; publish the club-season mart only
     when no name is unresolved and every gate passes. Returns the mart."""
     b = LeagueBuild(spark, root)
-    unresolved = quality.unresolved_names(_occurrences(b), b.aliases).limit(20).collect()
-    if unresolved:
-        names = ", ".join(f"{r['source']}:{r['raw_name']}" for r in unresolved)
-        log.warning("nothing published: unresolved names (first 20): %s", names)
-    else:
-        publish_if_clean(b, {"club_season": b.club_season_masked}, target)
+    unresolved = new_folder(spark, "unresolved-names")
+    quality.unresolved_names(_occurrences(b), b.aliases).write.parquet(unresolved)
+    names = spark.read.parquet(unresolved).count()
+    if names:
+        log.warning("nothing published: %d unresolved names, listed in %s", names, unresolved)
+    publish_if_clean(b, {"club_season": b.club_season_masked}, target, allowed=not names)
     return b.club_season
 
 

@@ -100,7 +100,7 @@ def automation_report(spark: SparkSession, root: str, generated_at=None, out: st
     target = out or new_folder(spark, "automation-report")
     # One folder per repository; the document keeps its repo field.
     (report.withColumn("repository", F.col("repo")).repartition("repository")
-     .write.mode("errorifexists").partitionBy("repository").json(target))
+     .write.mode("errorifexists").partitionBy("repository").json(target, ignoreNullFields=False))
     log.info("automation reports written to %s", target)
     return report
 

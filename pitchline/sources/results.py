@@ -75,15 +75,16 @@ def scan_season_files(season_results: DataFrame) -> DataFrame:
     """
     season = season_from_file(F.col("source_file"))
     parsed = parse_feed_date(F.col("match_date"), season)
-    checked = F.when(
+    # A filter is always evaluated, so the check holds for jobs that do not read the date.
+    readable = F.when(
         parsed.isNull(),
         F.raise_error(F.concat(
             F.lit("scan_season_files: unparseable match_date '"),
             F.coalesce(F.col("match_date"), F.lit("NULL")), F.lit("' in "),
             F.coalesce(F.col("source_file"), F.lit("NULL")),
         )),
-    ).otherwise(parsed).cast("date")
-    return season_results.select(
-        "source_file", "competition", season.alias("season"), checked.alias("match_date"),
+    ).otherwise(F.lit(True)).cast("boolean")
+    return season_results.filter(readable).select(
+        "source_file", "competition", season.alias("season"), parsed.alias("match_date"),
         "home_team", "away_team", "home_goals", "away_goals", *ERA_COLUMNS, "loaded_at",
     )

@@ -123,8 +123,10 @@ def shot_xg_stream(spark: SparkSession, root: str) -> DataFrame:
 
 SNAPSHOT_SCHEMA = (
     "partition_key string, run_date date, content_sha256 string, uncompressed_bytes bigint, "
-    "body binary, received_at timestamp, source string"
+    "body binary, received_at timestamp, batch_id bigint, source string"
 )
+
+
 def _snapshot_log(spark: SparkSession, table: str) -> DataFrame:
     try:
         return spark.read.schema(SNAPSHOT_SCHEMA).parquet(table)
@@ -138,29 +140,30 @@ def refresh_batch(batch: DataFrame, batch_id: int, table: str, late_table: str)
     """Capture the changed payloads of one micro-batch of landing rows.
 
     The partition state is derived from the snapshot log itself: each
-    partition's last capture seeds the replay of the batch, which may span
-    several run dates. Rows older than the last capture are reported in
-    the late table. Appends skip keys already present, so a replayed
-    batch adds nothing twice.
+    partition's last capture of earlier batches seeds the replay of the
+    batch, which may span several run dates. Rows older than that capture
+    are reported in the late table. A batch that is replayed after a stop
+    sees the same state as before, and appends skip keys already present,
+    so it adds and reports nothing twice.
     """
     spark = batch.sparkSession
     batch = batch.persist()
     try:
         log = _snapshot_log(spark, table)
         rows = ingest.digests(batch)
-        outcomes, late = ingest.seeded_outcomes(rows, ingest.last_captures(log))
+        outcomes, late = ingest.seeded_outcomes(rows, ingest.last_captures(log.filter(F.col("batch_id") < batch_id)))
         (late.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(late_table))
         caps = outcomes.filter(F.col("outcome") == "captured")
         keys = caps.select("source", "partition_key", "run_date", "received_at", "content_sha256")
-        new = ingest.digests(batch).join(keys, ["source", "partition_key", "run_date", "received_at",
-                                                "content_sha256"], "left_semi")
-        new = new.join(batch.select("source", "partition_key", "run_date", "received_at", "body"),
-                       ["source", "partition_key", "run_date", "received_at"])
+        new = batch.filter(F.col("status") == 200).withColumns({
+            "content_sha256": F.sha2("body", 256), "uncompressed_bytes": F.octet_length("body").cast("bigint"),
+            "batch_id": F.lit(batch_id).cast("bigint")})
+        new = new.join(keys, keys.columns, "left_semi")
         new = new.join(log.select("source", "partition_key", "run_date"),
                        ["source", "partition_key", "run_date"], "left_anti")
         new = new.select("partition_key", "run_date", "content_sha256", "uncompressed_bytes", "body",
-                         "received_at", "source").dropDuplicates(["source", "partition_key", "run_date"])
+                         "received_at", "batch_id", "source").dropDuplicates(["source", "partition_key", "run_date"])
         new.write.mode("append").partitionBy("source").parquet(table)
     finally:
         batch.unpersist()

@@ -17,13 +17,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+BATCH_FILES = 200
+
+
 def read_stream(spark: SparkSession, folder: str, name: str, schema: StructType,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """A table of ``folder`` (files named ``name``) as a file stream with a declared schema."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", name)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    """A table of ``folder`` as a file stream with a declared schema.
+
+    ``name`` is a pattern for the table's files or folders of files in ``folder``.
+    A micro-batch reads at most ``max_files_per_trigger`` files; the rest wait
+    for the next ones.
+    """
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger or BATCH_FILES)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}")
 
 
 def run_latest_stream(stream: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str],

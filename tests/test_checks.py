@@ -30,5 +30,8 @@ def test_alias_proposals_are_constrained(spark, sf001):
     assert props
     for p in props:
         assert (p.source, p.entity_type, p.raw_name) in unresolved
-        assert (p.canonical_id, p.entity_type) in registry
-        assert 0 < p.confidence <= 1 and p.evidence and p.status == "proposed"
+        assert p.evidence and p.status == ("proposed" if p.canonical_id else "unmatched")
+        if p.canonical_id:
+            assert (p.canonical_id, p.entity_type) in registry
+            assert 0 < p.confidence <= 1
+    assert {(p.source, p.entity_type, p.raw_name) for p in props} == unresolved
