@@ -12,6 +12,15 @@ from pitchline.session import new_folder, prepare
 
 # Frees a query's shuffle files as soon as its result is written.
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+BATCH_BYTES = "4m"
+
+
+def ready(spark: SparkSession) -> SparkSession:
+    """Prepare a session for the text operators' Python code."""
+    # Texts are large: small batches keep an executor's Python processes small.
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    ship_package(spark)
+    return prepare(spark)
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -25,8 +34,7 @@ def ship_package(spark: SparkSession) -> None:
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of a data folder."""
-    ship_package(spark)
-    return prepare(spark).read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    return ready(spark).read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
 def stored(frame: DataFrame, name: str) -> DataFrame:
