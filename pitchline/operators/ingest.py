@@ -291,6 +291,30 @@ def snapshots_as_of(captures: DataFrame, probe_dates: list[dt.date]) -> DataFram
     )
 
 
+MATCH_LINE = ["match_date", "home_team", "away_team", "home_goals", "away_goals"]
+
+
+def refresh_diff(rows: DataFrame, captures: DataFrame) -> DataFrame:
+    """Match lines that each capture added, removed or repeated a different number of times.
+
+    ``rows`` are the typed lines of all ``captures``. Every line counts for its
+    own capture and, as the earlier state, for the partition's next one, so
+    one grouping compares all neighbouring captures.
+    """
+    order = Window.partitionBy(*PARTITION).orderBy("run_date")
+    turns = captures.select(*PARTITION, "run_date", F.lag("run_date").over(order).alias("previous_run_date"),
+                            F.lead("run_date").over(order).alias("next_run_date"))
+    counts = rows.groupBy(*PARTITION, "run_date", *MATCH_LINE).agg(F.count("*").alias("n"))
+    none = F.lit(0).cast("bigint")
+    sides = counts.join(turns, [*PARTITION, "run_date"]).select(*PARTITION, *MATCH_LINE, F.inline(F.array(
+        F.struct(F.col("run_date"), none.alias("before"), F.col("n").alias("after")),
+        F.struct(F.col("next_run_date").alias("run_date"), F.col("n").alias("before"), none.alias("after")))))
+    changed = sides.where("run_date is not null").groupBy(*PARTITION, "run_date", *MATCH_LINE).agg(
+        F.sum("before").alias("rows_before"), F.sum("after").alias("rows_after")).where("rows_before != rows_after")
+    return changed.join(turns, [*PARTITION, "run_date"]).select(
+        *PARTITION, "run_date", "previous_run_date", *MATCH_LINE, "rows_before", "rows_after")
+
+
 EARLIEST = dt.datetime(1900, 1, 1)
 
 

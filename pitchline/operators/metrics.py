@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import contextlib
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,13 +47,31 @@ def _sql_text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _value_sql(entry: Entry, columns: set[str]) -> str | None:
+def expression_sql(entry: Entry, columns: set[str]) -> str | None:
+    """SQL for an entry's rounded expression, or None when it names other columns."""
+    if entry.expression and expression_names(entry.expression) <= columns:
+        return f"ROUND(CAST(({entry.expression}) AS DOUBLE), {int(entry.precision or 0)})"
+    return None
+
+
+def value_sql(entry: Entry, columns: set[str]) -> str | None:
     """SQL for an entry's value over a mart, or None when it has none."""
     if entry.id in columns:
         return f"CAST(`{entry.id}` AS DOUBLE)"
-    if entry.kind == "constructed" and entry.expression and expression_names(entry.expression) <= columns:
-        return f"ROUND(CAST(({entry.expression}) AS DOUBLE), {int(entry.precision or 0)})"
-    return None
+    return expression_sql(entry, columns) if entry.kind == "constructed" else None
+
+
+def _item_sql(entry: Entry, value: str) -> str:
+    """SQL for (metric_id, value), NULL before the entry is available."""
+    return (f"named_struct('metric_id', {_sql_text(entry.id)}, "
+            f"'value', CAST(CASE WHEN {_available_sql(entry)} THEN {value} END AS DOUBLE))")
+
+
+def panel_sql(entries: list[Entry], columns: set[str], value: Callable[[Entry, set[str]], str | None]) -> str:
+    """SQL for the array of (metric_id, value) of all entries that have a value, by metric id."""
+    found = [(e, value(e, columns)) for e in sorted(entries, key=lambda e: e.id)]
+    items = [_item_sql(e, sql) for e, sql in found if sql is not None]
+    return f"CAST(array({', '.join(items)}) AS array<struct<metric_id:string,value:double>>)"
 
 
 def _available_sql(entry: Entry) -> str:
@@ -61,10 +80,11 @@ def _available_sql(entry: Entry) -> str:
 
 
 def load_entries(registry: DataFrame) -> list[Entry]:
+    """The registry's entries; repeated rows count once."""
     rows = registry.select(
         "id", "grain", "kind", "unit", "available_from", "precision", "expression", "higher_is_better"
     ).collect()
-    return [Entry(*r) for r in rows]
+    return list(dict.fromkeys(Entry(*r) for r in rows))
 
 
 def expression_names(expression: str | None) -> set[str]:
@@ -106,11 +126,10 @@ def metric_values(spark: SparkSession, marts: dict[str, tuple[DataFrame, str]],
         for e in entries:
             if e.grain != grain:
                 continue
-            value = _value_sql(e, cols)
+            value = value_sql(e, cols)
             if value is None:
                 continue
-            items.append(f"named_struct('metric_id', {_sql_text(e.id)}, "
-                         f"'value', CAST(CASE WHEN {_available_sql(e)} THEN {value} END AS DOUBLE))")
+            items.append(_item_sql(e, value))
         if not items:
             continue
         with lenient_arithmetic(spark):
@@ -134,7 +153,7 @@ def constructed_metrics(spark: SparkSession, person_seasons: DataFrame, entries:
     for e in entries:
         if e.grain != "person_season" or e.kind != "constructed":
             continue
-        value = _value_sql(e, cols)
+        value = value_sql(e, cols)
         if value is None:
             continue
         items.append(f"named_struct('metric_id', {_sql_text(e.id)}, 'value', {value})")

@@ -3,6 +3,8 @@ appearances, person-season totals and expected-goals roll-ups."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -80,16 +82,18 @@ def appearances(resolved: DataFrame) -> DataFrame:
     )
 
 
-def person_season(apps: DataFrame) -> DataFrame:
-    """Totals per person, competition and season; a total is NULL when any
-    appearance of the person-season lacks that value."""
-    out = apps.groupBy(*PERSON_SEASON_KEY).agg(
+def person_season(apps: DataFrame, key: Sequence[str] = PERSON_SEASON_KEY, extra: Sequence[F.Column] = ()) -> DataFrame:
+    """Totals per person, competition and season, or per another ``key``; a total
+    is NULL when any appearance of the group lacks that value. ``extra`` are
+    further aggregates to carry."""
+    out = apps.groupBy(*key).agg(
+        *extra,
         F.count_if(F.col("minutes") > 0).alias("appearances"),
         *[complete_sum(F.col(c)).alias(c) for c in PERSON_SEASON_VALUES],
     )
     ints = {"minutes", "goals", "assists", "defensive_contribution"}
     return out.select(
-        *PERSON_SEASON_KEY, "appearances",
+        *[c for c in out.columns if c not in PERSON_SEASON_VALUES],
         *[F.col(c).cast("bigint" if c in ints else "double").alias(c) for c in PERSON_SEASON_VALUES],
     )
 

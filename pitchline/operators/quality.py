@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchline.operators.marts import tier_of
-from pitchline.operators.reconcile import MATCH_KEY, alias_lookup, club_match_rows
+from pitchline.operators.reconcile import MATCH_KEY, alias_lookup, club_match_rows, primary_payload
 from pitchline.sources.results import STAT_COLUMNS
 
 IN_PROGRESS_SEASON = 2025
@@ -155,17 +155,39 @@ def check_club_appearances(merged: DataFrame, in_progress: int = IN_PROGRESS_SEA
     return g.filter(bad).select("competition", "season", "club_id", "matches", "expected")
 
 
-def check_source_agreement(per_source: DataFrame) -> DataFrame:
+def check_source_agreement(detail: DataFrame) -> DataFrame:
     """Both scorelines of every match the two feeds cover and score differently."""
-    s = per_source.filter(F.col("source") == "spine").select(
-        *MATCH_KEY, F.col("home_goals").alias("spine_home_goals"), F.col("away_goals").alias("spine_away_goals"))
-    p = per_source.filter(F.col("source") == "primary").select(
-        *MATCH_KEY, F.col("home_goals").alias("primary_home_goals"),
-        F.col("away_goals").alias("primary_away_goals"))
-    j = s.join(p, MATCH_KEY)
-    same = F.col("spine_home_goals").eqNullSafe(F.col("primary_home_goals")) & \
-        F.col("spine_away_goals").eqNullSafe(F.col("primary_away_goals"))
-    return j.filter(~same)
+    scores = {f"{feed}_{side}_goals": F.col(f"{feed}.{side}_goals") for feed in ("spine", "primary") for side in ("home", "away")}
+    covered = detail.filter(F.col("spine").isNotNull() & F.col("primary").isNotNull())
+    return covered.filter(~same_score()).select(*MATCH_KEY, *[c.alias(name) for name, c in scores.items()])
+
+
+def same_score() -> F.Column:
+    """Whether the two feeds' chosen rows of a match have the same score (NULL equals NULL)."""
+    return F.col("spine.home_goals").eqNullSafe(F.col("primary.home_goals")) & \
+        F.col("spine.away_goals").eqNullSafe(F.col("primary.away_goals"))
+
+
+def triage_disagreements(detail: DataFrame, primary_rows: DataFrame) -> DataFrame:
+    """Why the two feeds disagree on a score, and how often the same file does.
+
+    ``primary_rows`` are the per-season rows with club ids and ``source_file``.
+    A disagreement is ``revised`` when an earlier delivery had the other feed's
+    score, else ``unexplained``. A file that disagrees on many of its matches
+    points to a broken file or parser.
+    """
+    covered = detail.filter(F.col("spine").isNotNull() & F.col("primary").isNotNull()).select(*MATCH_KEY, "spine", "primary")
+    chosen = primary_payload().eqNullSafe(F.col("primary"))
+    agreed = (F.col("loaded_at") < F.col("primary.loaded_at")) & F.col("home_goals").eqNullSafe(F.col("spine.home_goals")) & \
+        F.col("away_goals").eqNullSafe(F.col("spine.away_goals"))
+    matches = primary_rows.join(covered, MATCH_KEY).groupBy(*MATCH_KEY, "spine", "primary").agg(
+        F.min(F.when(chosen, F.col("source_file"))).alias("source_file"), F.max(agreed).alias("revised"))
+    files = matches.groupBy("source_file").agg(
+        F.count("*").alias("file_matches"), F.count_if(~same_score()).alias("file_disagreements"))
+    return matches.filter(~same_score()).join(files, "source_file").select(
+        *MATCH_KEY, *[F.col(f"{feed}.{side}_goals").alias(f"{feed}_{side}_goals") for feed in ("spine", "primary") for side in ("home", "away")],
+        F.when(F.col("revised"), "revised").otherwise("unexplained").alias("cause"),
+        "source_file", "file_matches", "file_disagreements")
 
 
 def check_references(resolved_players: DataFrame, merged: DataFrame, entities: DataFrame) -> DataFrame:

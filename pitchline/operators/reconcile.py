@@ -88,7 +88,8 @@ def resolve_names(staged: DataFrame, aliases: DataFrame) -> DataFrame:
     return resolve_staged(staged, aliases).select(*RESOLVED_COLUMNS)
 
 
-def _primary_payload() -> F.Column:
+def primary_payload() -> F.Column:
+    """A per-season row's values, ordered so that the greatest is the one to keep."""
     return F.struct(
         F.col("loaded_at"), F.col("home_goals"), F.col("away_goals"), F.col("match_date"),
         *[F.col(c) for c in ERA_COLUMNS],
@@ -110,7 +111,7 @@ def merge_detail(resolved: DataFrame) -> DataFrame:
     spine_row = F.struct(F.col("home_goals"), F.col("away_goals"), F.col("match_date"))
     g = both.groupBy(*MATCH_KEY).agg(
         F.max(F.when(is_spine, spine_row)).alias("spine"),
-        F.max(F.when(is_primary, _primary_payload())).alias("primary"),
+        F.max(F.when(is_primary, primary_payload())).alias("primary"),
         F.sort_array(F.collect_set("source")).alias("sources"),
     )
     primary_wins = F.col("primary").isNotNull() & (F.col("season") >= FIRST_PRIMARY_SEASON)

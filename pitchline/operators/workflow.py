@@ -145,6 +145,33 @@ def delivery_metrics(prs: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
+def milestone_record(prs: DataFrame, interventions: DataFrame, events: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Per repo and milestone: autonomous share, interventions, time to deploy and violations.
+
+    A violation was preventable when its rule is one that the repository's
+    own hooks have blocked.
+    """
+    rules = blocks.select("repo", "rule").distinct().withColumn("known", F.lit(True))
+    violation = F.col("event") == "gate_violation"
+    per_request = events.join(rules, ["repo", "rule"], "left").groupBy("repo", "number").agg(
+        F.max(F.when(F.col("event") == "merged", F.col("created_at"))).alias("merge"),
+        F.collect_list(F.when(F.col("event") == "deployed", F.col("created_at"))).alias("deploys"),
+        F.count_if(violation).alias("violations"), F.count_if(violation & F.col("known")).alias("preventable"))
+    deploy = F.array_min(F.filter("deploys", lambda d: d >= F.col("merge")))
+    requests = prs.filter("merged").select("repo", "number", "milestone", "created_at").join(interventions, ["repo", "number"])
+    requests = requests.join(per_request, ["repo", "number"], "left").withColumn("deploy", deploy)
+    counted = ["human_commits", "reviews", "comments", "interventions", "violations", "preventable"]
+    totals = requests.groupBy("repo", "milestone").agg(
+        F.count("*").alias("merged"), F.count_if(F.col("human_commits") == 0).alias("autonomous"),
+        F.avg(hours_exact(F.col("created_at"), F.col("deploy"))).alias("request_to_deploy_hours"),
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in counted])
+    return totals.select(
+        "repo", "milestone", "merged", round_half_up_ratio(F.col("autonomous"), F.col("merged"), 3).alias("share_autonomous"),
+        "human_commits", "reviews", "comments",
+        round_half_up_ratio(F.col("interventions"), F.col("merged"), 2).alias("interventions_mean"),
+        "request_to_deploy_hours", "violations", "preventable")
+
+
 def check_failures_by_name(events: DataFrame) -> DataFrame:
     """Failed checks per repo and check name over every request's timeline."""
     f = events.filter(F.col("event") == "check_failed")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchline.operators import compare as cmp
-from pitchline.operators import marts, metrics, players, reconcile
+from pitchline.operators import marts, metrics, panels, players, reconcile
 from pitchline.plans.build import LeagueBuild
 
 
@@ -151,6 +151,27 @@ def entity_panels(spark: SparkSession, root: str) -> DataFrame:
     return cmp.entity_panels(LeagueBuild(spark, root).metric_values)
 
 
+def match_panels(spark: SparkSession, root: str) -> DataFrame:
+    """The metrics registered for matches, evaluated for every match."""
+    b = LeagueBuild(spark, root)
+    return panels.match_panels(spark, b.merged, b.entries)
+
+
+def competition_panels(spark: SparkSession, root: str) -> DataFrame:
+    """Coverage, mean and best entities of every metric per competition and season."""
+    b = LeagueBuild(spark, root)
+    of_matches = panels.match_values(panels.match_panels(spark, b.merged, b.entries))
+    return panels.competition_panels(b.metric_values.unionByName(of_matches), b.t.metric_registry)
+
+
+def person_panels_by_club(spark: SparkSession, root: str) -> DataFrame:
+    """Every person's metrics per season and club spell, transfers and loans included."""
+    b = LeagueBuild(spark, root)
+    staged = players.stage_player_rows(b.t.player_match_rows.unionByName(b.t.moved_player_rows))
+    appearances = players.appearances(players.resolve_players(staged, b.aliases))
+    return panels.person_panels_by_club(spark, appearances, b.entries)
+
+
 def scan_results_history(spark: SparkSession, root: str) -> DataFrame:
     """The historical results file, typed, one row per distinct filed match."""
     return LeagueBuild(spark, root).spine

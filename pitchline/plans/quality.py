@@ -74,7 +74,15 @@ def check_club_appearances(spark: SparkSession, root: str) -> DataFrame:
 
 def check_source_agreement(spark: SparkSession, root: str) -> DataFrame:
     """Matches both results feeds score differently."""
-    return quality.check_source_agreement(LeagueBuild(spark, root).per_source())
+    return quality.check_source_agreement(LeagueBuild(spark, root).detail)
+
+
+def triage_disagreements(spark: SparkSession, root: str) -> DataFrame:
+    """Whether a delivery revised each disputed score or its file looks wrong."""
+    b = LeagueBuild(spark, root)
+    lookup = alias_lookup(b.aliases)
+    rows = attach_id(b.primary.withColumn("source", F.lit("primary")), lookup, "club", "home_team", "home_club_id")
+    return quality.triage_disagreements(b.detail, attach_id(rows, lookup, "club", "away_team", "away_club_id"))
 
 
 def check_references(spark: SparkSession, root: str) -> DataFrame:
@@ -125,7 +133,7 @@ def gate_violations(b: LeagueBuild) -> dict[str, tuple[DataFrame, F.Column | Non
                               (F.col("source") == "spine") & (F.col("missing_season") == 2022)),
         "club_appearances": (quality.check_club_appearances(b.merged),
                              (F.col("season") == 2019) & tier.isin(3, 4)),
-        "source_agreement": (quality.check_source_agreement(per_source), None),
+        "source_agreement": (quality.check_source_agreement(b.detail), None),
         "references": (quality.check_references(b.resolved_players, b.merged, b.t.entity_registry), None),
         "registry_coverage": (metrics.registry_coverage(b.t.metric_registry, list(marts.CLUB_SEASON_METRICS)),
                               None),

@@ -67,6 +67,13 @@ def delivery_metrics(spark: SparkSession, root: str) -> DataFrame:
     return workflow.delivery_metrics(api.scan_api_pages(pages), api.timeline_events(pages))
 
 
+def milestone_record(spark: SparkSession, root: str) -> DataFrame:
+    """Delivery numbers of every milestone, with the violations that reached review."""
+    pages, files = _pages(spark, root), Tables(spark, root).repo_files
+    prs = api.scan_api_pages(pages)
+    return workflow.milestone_record(prs, workflow.pr_interventions(prs, pages), api.timeline_events(pages), workflow.blocks_by_rule(files))
+
+
 def check_failures_by_name(spark: SparkSession, root: str) -> DataFrame:
     """Failed checks per repository and check name over all request timelines."""
     return workflow.check_failures_by_name(api.timeline_events(_pages(spark, root)))

@@ -101,6 +101,7 @@ TABLES = {
     "results_history": RESULTS_HISTORY,
     "season_results": SEASON_RESULTS,
     "player_match_rows": PLAYER_MATCH_ROWS,
+    "moved_player_rows": PLAYER_MATCH_ROWS,
     "shot_rows": SHOT_ROWS,
     "club_ratings": CLUB_RATINGS,
     "entity_registry": ENTITY_REGISTRY,
