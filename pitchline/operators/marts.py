@@ -8,6 +8,8 @@ never 0.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,15 +28,16 @@ def _scored() -> F.Column:
     return F.col("goals_for").isNotNull() & F.col("goals_against").isNotNull()
 
 
-def club_season(detail: DataFrame, win: int = 3, draw: int = 1) -> DataFrame:
+def club_season(detail: DataFrame, win: int = 3, draw: int = 1, extra: Sequence[F.Column] = ()) -> DataFrame:
     """Team metrics per club, competition and season from merged matches.
 
     Half-time goals and statistics come from the primary row chosen for
-    the match; they are NULL when the spine supplied the match.
+    the match; they are NULL when the spine supplied the match. ``extra`` are
+    further aggregates over ``club_match_rows`` to carry.
     """
     rows = club_match_rows(detail)
     gf, ga, ok = F.col("goals_for"), F.col("goals_against"), _scored()
-    return rows.groupBy(*CLUB_SEASON_KEY).agg(
+    out = rows.groupBy(*CLUB_SEASON_KEY).agg(
         F.count(F.lit(1)).alias("played"),
         complete_sum_if((gf > ga).cast("int"), ok).alias("won"),
         complete_sum_if((gf == ga).cast("int"), ok).alias("drawn"),
@@ -44,9 +47,13 @@ def club_season(detail: DataFrame, win: int = 3, draw: int = 1) -> DataFrame:
         complete_sum_if(points(gf, ga, win, draw), ok).alias("points"),
         complete_sum(F.col("ht_goals_for")).alias("ht_goals_for"),
         *[complete_sum(F.col(s)).alias(s) for s in STAT_COLUMNS],
-    ).select(
+        *extra,
+    )
+    carried = [c for c in out.columns if c not in CLUB_SEASON_KEY and c not in CLUB_SEASON_METRICS]
+    return out.select(
         *CLUB_SEASON_KEY,
         *[F.col(c).cast("bigint").alias(c) for c in CLUB_SEASON_METRICS],
+        *carried,
     )
 
 
@@ -197,3 +204,34 @@ def club_form_table(detail: DataFrame, length: int = 5) -> DataFrame:
     table = Window.partitionBy("competition", "season").orderBy(
         F.desc("form_points"), F.desc("form_goal_difference"), F.desc("form_goals_for"))
     return form.withColumn("position", F.rank().over(table).cast("int"))
+
+
+FEED_MEASURES = ["xg_for", "npxg_for", "xg_against", "npxg_against", "ppda", "deep", "xpts", "rating_end"]
+
+
+def club_season_all_feeds(detail: DataFrame, shots: DataFrame, xg: DataFrame, pages: DataFrame,
+                          ratings: DataFrame) -> DataFrame:
+    """Club-season totals with the measures of every other feed beside them.
+
+    ``shots``: shots with both club ids; ``xg``: their roll-up, used only
+    for club seasons in which every match has shots, so that no partial sum
+    is returned. ``pages``: team rows of stats pages with ``club_id``; the
+    latest page of a season counts. ``ratings``: ratings as of match dates;
+    the one of the club's last match counts. Missing measures are NULL.
+    """
+    def pair(one: str, other: str) -> list[F.Column]:
+        return [F.least(one, other).alias("_one"), F.greatest(one, other).alias("_other"), F.col("match_date")]
+
+    covered = shots.select(*pair("club_id", "opponent_id")).distinct()
+    matches = detail.select("competition", "season", "home_club_id", "away_club_id", *pair("home_club_id", "away_club_id"))
+    partial = matches.join(covered, ["_one", "_other", "match_date"], "left_anti").select(
+        "competition", "season", F.explode(F.array("home_club_id", "away_club_id")).alias("club_id")).distinct()
+    whole = xg.join(partial, CLUB_SEASON_KEY, "left_anti").select(
+        *CLUB_SEASON_KEY, "xg_for", "npxg_for", "xg_against", "npxg_against")
+    page = F.struct("received_at", "partition_key", "team_key", "ppda", "deep", "xpts")
+    latest = pages.filter(F.col("club_id").isNotNull()).groupBy("season", "club_id").agg(F.max(page).alias("p")).select(
+        "season", "club_id", "p.ppda", "p.deep", "p.xpts")
+    closing = ratings.select("club_id", F.col("probe_date").alias("_last"), F.col("rating").alias("rating_end"))
+    out = club_season(detail, extra=[F.max("match_date").alias("_last")])
+    out = out.join(whole, CLUB_SEASON_KEY, "left").join(latest, ["season", "club_id"], "left")
+    return out.join(closing, ["club_id", "_last"], "left").select(*CLUB_SEASON_KEY, *CLUB_SEASON_METRICS, *FEED_MEASURES)

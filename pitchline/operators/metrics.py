@@ -43,7 +43,7 @@ def first_season(label: str | None) -> int | None:
     return int(m.group(1))
 
 
-def _sql_text(value: str) -> str:
+def sql_text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
@@ -61,16 +61,16 @@ def value_sql(entry: Entry, columns: set[str]) -> str | None:
     return expression_sql(entry, columns) if entry.kind == "constructed" else None
 
 
-def _item_sql(entry: Entry, value: str) -> str:
+def item_sql(entry: Entry, value: str) -> str:
     """SQL for (metric_id, value), NULL before the entry is available."""
-    return (f"named_struct('metric_id', {_sql_text(entry.id)}, "
+    return (f"named_struct('metric_id', {sql_text(entry.id)}, "
             f"'value', CAST(CASE WHEN {_available_sql(entry)} THEN {value} END AS DOUBLE))")
 
 
 def panel_sql(entries: list[Entry], columns: set[str], value: Callable[[Entry, set[str]], str | None]) -> str:
     """SQL for the array of (metric_id, value) of all entries that have a value, by metric id."""
     found = [(e, value(e, columns)) for e in sorted(entries, key=lambda e: e.id)]
-    items = [_item_sql(e, sql) for e, sql in found if sql is not None]
+    items = [item_sql(e, sql) for e, sql in found if sql is not None]
     return f"CAST(array({', '.join(items)}) AS array<struct<metric_id:string,value:double>>)"
 
 
@@ -129,12 +129,12 @@ def metric_values(spark: SparkSession, marts: dict[str, tuple[DataFrame, str]],
             value = value_sql(e, cols)
             if value is None:
                 continue
-            items.append(_item_sql(e, value))
+            items.append(item_sql(e, value))
         if not items:
             continue
         with lenient_arithmetic(spark):
             parts.append(mart.selectExpr(
-                f"{_sql_text(grain)} AS grain", "competition", "season", f"`{entity_col}` AS entity_id",
+                f"{sql_text(grain)} AS grain", "competition", "season", f"`{entity_col}` AS entity_id",
                 f"inline(array({', '.join(items)}))",
             ))
     if not parts:
@@ -156,7 +156,7 @@ def constructed_metrics(spark: SparkSession, person_seasons: DataFrame, entries:
         value = value_sql(e, cols)
         if value is None:
             continue
-        items.append(f"named_struct('metric_id', {_sql_text(e.id)}, 'value', {value})")
+        items.append(f"named_struct('metric_id', {sql_text(e.id)}, 'value', {value})")
     if not items:
         return spark.createDataFrame(
             [], "person_id string, competition string, season int, metric_id string, value double")
@@ -197,7 +197,7 @@ def tier_honesty(club_seasons: DataFrame, entries: list[Entry], key: list[str])
         start = first_season(e.available_from)
         if start is None:
             continue
-        items.append(f"named_struct('metric_id', {_sql_text(e.id)}, 'value', CAST(`{e.id}` AS BIGINT), "
+        items.append(f"named_struct('metric_id', {sql_text(e.id)}, 'value', CAST(`{e.id}` AS BIGINT), "
                      f"'start', {start})")
     if not items:
         return club_seasons.sparkSession.createDataFrame(

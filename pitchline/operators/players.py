@@ -51,7 +51,8 @@ def appearances(resolved: DataFrame) -> DataFrame:
     Rows of both feeds for one appearance merge: minutes, goals and
     assists from the fantasy feed when it has the appearance, else the
     shot map; xG values from the shot map, else xG and xA from fantasy;
-    defensive contributions from fantasy.
+    defensive contributions from fantasy. ``in_fantasy`` and ``in_shotmap``
+    tell which feeds have the appearance.
     """
     rows = resolved.filter(F.col("person_id").isNotNull() & F.col("club_id").isNotNull())
     key = [*PERSON_SEASON_KEY, "club_id", "kickoff_at"]
@@ -79,6 +80,7 @@ def appearances(resolved: DataFrame) -> DataFrame:
         F.col("s.xg_chain").alias("xg_chain"),
         F.col("s.xg_buildup").alias("xg_buildup"),
         F.col("f.defensive_contribution").alias("defensive_contribution"),
+        has_f.alias("in_fantasy"), has_s.alias("in_shotmap"),
     )
 
 

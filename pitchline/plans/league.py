@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchline.operators import compare as cmp
-from pitchline.operators import marts, metrics, panels, players, reconcile
+from pitchline.operators import lineage, marts, metrics, panels, players, reconcile
 from pitchline.plans.build import LeagueBuild
 
 
@@ -118,6 +118,12 @@ def metric_values(spark: SparkSession, root: str) -> DataFrame:
     return LeagueBuild(spark, root).metric_values
 
 
+def trace_numbers(spark: SparkSession, root: str) -> DataFrame:
+    """The feeds and the number of feed rows behind every metric value."""
+    b = LeagueBuild(spark, root)
+    return lineage.trace_numbers(spark, b.detail, b.appearances, b.entries, lineage.declared_sources(b.t.metric_registry))
+
+
 def validate_comparisons(spark: SparkSession, root: str) -> DataFrame:
     """Every problem of each comparison request."""
     b = LeagueBuild(spark, root)
