@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitchline.functions.columns import current_season, season_code
+from pitchline.session import written
 
 PARTITION = ["source", "partition_key"]
 
@@ -135,8 +136,12 @@ def _captures(ordered: DataFrame) -> DataFrame:
 
 
 def outcomes(landing: DataFrame) -> DataFrame:
-    """Every landing row (without body) with its outcome."""
-    return outcomes_of(digests(landing))
+    """Every landing row (without body) with its outcome.
+
+    The digests are written to shared storage first, so each body is read
+    and hashed once however often the decision needs its digest.
+    """
+    return outcomes_of(written(digests(landing), "landing-digests"))
 
 
 def outcomes_of(rows: DataFrame) -> DataFrame:

@@ -85,6 +85,11 @@ def changed_documents(files: DataFrame, base: str = "base", head: str = "head")
     return j.select("repo", "path", status.alias("status")).filter(F.col("status").isNotNull())
 
 
+def changed_files(files: DataFrame, changed: DataFrame) -> DataFrame:
+    """The files at changed paths, so that rules read no other content."""
+    return files.join(changed.select("repo", "path"), ["repo", "path"], "left_semi")
+
+
 RULE_ORDER = ("no_dash", "banned_word", "long_line")
 
 

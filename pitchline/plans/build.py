@@ -67,11 +67,11 @@ class LeagueBuild:
     def detail(self) -> DataFrame:
         rows = self.resolved
         if self.entities is not None:
-            clubs = self._ids("club_season")
-            keys = reconcile.MATCH_KEY
-            home = rows.join(clubs, rows["home_club_id"] == clubs["_id"], "left_semi").select(*keys)
-            away = rows.join(clubs, rows["away_club_id"] == clubs["_id"], "left_semi").select(*keys)
-            rows = rows.join(home.union(away).distinct(), keys, "left_semi")
+            # Both clubs are part of the match key, so every row can tell by itself.
+            for side in ("home", "away"):
+                named = self._ids("club_season").select(F.col("_id").alias(f"_{side}"))
+                rows = rows.join(named, F.col(f"{side}_club_id") == F.col(f"_{side}"), "left")
+            rows = rows.filter("_home IS NOT NULL OR _away IS NOT NULL").drop("_home", "_away")
         return reconcile.merge_detail(rows)
 
     @cached_property

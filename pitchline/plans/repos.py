@@ -131,10 +131,12 @@ def changed_documents(spark: SparkSession, root: str) -> DataFrame:
 def first_violation(spark: SparkSession, root: str) -> DataFrame:
     """The first rule each changed document breaks."""
     files = Tables(spark, root).repo_files
-    return textrules.first_violation(textrules.changed_documents(files), textrules.rule_flags(files))
+    changed = textrules.changed_documents(files)
+    return textrules.first_violation(changed, textrules.rule_flags(textrules.changed_files(files, changed)))
 
 
 def guardrail_changed_scan(spark: SparkSession, root: str) -> DataFrame:
     """Per repository: changed documents checked, blocked paths and the verdict."""
     files = Tables(spark, root).repo_files
-    return textrules.guardrail_scan(files, textrules.changed_documents(files), textrules.rule_flags(files))
+    changed = textrules.changed_documents(files)
+    return textrules.guardrail_scan(files, changed, textrules.rule_flags(textrules.changed_files(files, changed)))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: instants are handled in UTC, adaptive
 # execution re-plans joins and skewed partitions at run time.
@@ -75,6 +75,17 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{base}/{stamp}"
 
 
+def written(frame: DataFrame, name: str) -> DataFrame:
+    """Write ``frame`` to a new shared folder and read it back.
+
+    Later steps start from the files: the work behind them is done once,
+    and a lost executor does not repeat it.
+    """
+    path = new_folder(frame.sparkSession, name)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def _count():
     n = 0
     while True:

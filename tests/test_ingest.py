@@ -186,3 +186,9 @@ def test_classify_unknown_source_fails_the_run(spark):
     assert got["scrape-x"] == ("unknown", True, True)
     assert got["spine"] == ("runnable", False, True)
     assert got["ratings"] == ("skipped", False, True)
+
+
+def test_bodies_are_read_once(spark, sf0001):
+    """The decision itself reads stored digests, not the landed bodies."""
+    plan = ingest_jobs.replay_captures(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "body" not in plan and "content_sha256" in plan

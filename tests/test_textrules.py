@@ -101,3 +101,11 @@ def test_blocks_by_rule(spark):
     got = sorted(tuple(r) for r in workflow.blocks_by_rule(files).collect())
     assert got == [("r", "no-dash", 2), ("r", "open", 1)]
     assert workflow.blocks_by_rule(files.filter(F.lit(False))).count() == 0
+
+
+def test_rules_read_changed_files_only(spark):
+    rows = [("r", "base", "same.md", b"old"), ("r", "head", "same.md", b"old"), ("r", "base", "new.md", b"old"), ("r", "head", "new.md", b"new"),
+            ("other", "head", "same.md", b"added")]
+    files = spark.createDataFrame(rows, "repo string, revision string, path string, content binary")
+    left = textrules.changed_files(files, textrules.changed_documents(files)).filter("revision = 'head'")
+    assert {(r["repo"], r["path"]) for r in left.collect()} == {("r", "new.md"), ("other", "same.md")}
