@@ -8,6 +8,9 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
+from pitchline.llm import near_copies as module
 from pitchline.llm.near_copies import drop_near_copies, near_copies
 from pitchline.llm.words import window_hashes, word_hashes
 
@@ -71,6 +74,41 @@ def test_one_document_of_each_group_stays(make_docs, rows):
     assert {r["doc_id"] for r in kept.collect()} == wanted
 
 
+@pytest.fixture(scope="module")
+def forms():
+    """Made-up texts on one template, most of them just not similar enough, some copied with small changes."""
+    draw = random.Random(5)
+    template = [f"t{i}" for i in range(160)]
+    made = []
+    for number in range(300):
+        text = template + [f"own{number}x{i}" for i in range(draw.randint(22, 60))]
+        made.append(" ".join(text))
+        if number % 10 == 0:
+            made.append(" ".join([*text[:-3], "changed"]))
+    draw.shuffle(made)
+    return list(enumerate(made))
+
+
+def test_components_of_texts_on_one_template(make_docs, forms):
+    found = near_copies(make_docs(forms), width=2).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == by_all_pairs(forms, 2)
+
+
+def test_texts_that_share_only_a_template_are_not_compared_in_pairs(make_docs, forms, monkeypatch):
+    compared = []
+
+    def count(close, texts, width, percent):
+        compared.append(close.count())
+        return close.limit(0)
+
+    monkeypatch.setattr(module, "FEW", 0, raising=False)
+    monkeypatch.setattr(module, "_may_be_alike", lambda *_: F.lit(True))
+    monkeypatch.setattr(module, "_confirmed", count)
+    docs = [(i, t) for i, t in forms if len(t.split()) > 205]
+    near_copies(make_docs(docs), width=2)
+    assert compared[-1] < len(docs)
+
+
 def test_empty_table(make_docs):
     assert near_copies(make_docs([])).count() == 0
 
