@@ -44,5 +44,21 @@ def test_null_ids_come_first_and_repeated_rows_stay_alike(make_docs):
     assert sorted((r["doc_id"] or 0, r["n_removed"]) for r in found) == [(0, 0), (3, 25), (3, 25)]
 
 
+def test_rows_without_an_id_of_their_own_lose_only_repeats(make_docs):
+    def words(name, count):
+        return " ".join(f"{name}{i}" for i in range(count))
+
+    shared = words("shared", 25)
+    for doc_id in (None, 3):
+        # The first text repeats itself at places where the others have words of their own.
+        texts = [f"{words('a', 30)} {words('a', 30)}", f"{words('b', 40)} {shared}", f"{shared} {words('c', 50)}", "short", "short"]
+        texts += [words("copy", 30)] * 3
+        found = remove_repeated_passages(make_docs([(doc_id, t) for t in texts] + [(9, words("d", 70))])).collect()
+        assert {r["doc_id"] for r in found} == {doc_id, 9}
+        assert sorted(r["n_removed"] for r in found) == [0, 0, 0, 0, 0, 25, 30, 30, 30]
+        left = [word for r in found for word in r["text"].split()]
+        assert sorted(left) == sorted([*set(" ".join(texts).split()), "short", *words("d", 70).split()])
+
+
 def test_empty_table(make_docs):
     assert remove_repeated_passages(make_docs([])).count() == 0
