@@ -10,7 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchline.llm import byte_bpe, exact_copies, mixing, near_copies, personal_data, token_counts, toxicity, vector_forest
+from pitchline.llm import byte_bpe, centroids, exact_copies, hidden_markov, mixing, near_copies, personal_data, token_counts
+from pitchline.llm import toxicity, vector_forest
 from pitchline.llm import repeated_passages as passages
 from pitchline.llm import web_archive as archives
 from pitchline.llm.storage import table
@@ -97,3 +98,17 @@ def web_archive(spark: SparkSession, root: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one."""
     return vector_forest.nearest(table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """All vectors in 16 clusters, with the digest of each cluster's centroid."""
+    found = centroids.cluster(table(spark, root, "embeddings"))
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+                        centroids.centroid_digest(F.col("centroid")).alias("centroid_sha256"))
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How probable every document is to a model of six sevenths of them; the rest is held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    scored = hidden_markov.score_texts(table(spark, root, "documents"), ~held_out)
+    return scored.withColumn("learns", ~F.col("learns")).withColumnRenamed("learns", "held_out")
