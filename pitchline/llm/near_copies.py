@@ -15,14 +15,13 @@ shingles. What is left is confirmed on the full shingle sets.
 Groups of copies are handled without listing their pairs. Texts with the
 same set are one class. In each index entry, all classes are first compared
 with the smallest and the largest only, which joins nearly every group of
-copies. Then, in entries that still hold several components, the texts
-outside the most frequent component are compared with all texts of other
-components. No link that could join two components is left out.
-
-Entries with more than ``FEW`` texts outside that component are split first.
-They come from texts that share a template and little else. Two sets of given
-sizes that reach the similarity share one of their rarest shingles, few enough
-that the template is not among them, so only texts that do are compared.
+copies. What may be left is a link between texts of different components that
+share an entry. These texts are compared by their rarest shingles. Two sets that
+are similar enough lack so few of each other's shingles that, with all shingles
+in one order, their first ones have one in common. The order puts rare shingles
+first, so texts that share a template and little else do not meet. In each
+shingle's list, texts of the most frequent component are only compared with
+those outside it. No link that could join two components is left out.
 
 Definitions: a text without words has an empty set and no links. Rows with
 the same id are one document with the links of all its texts. Rows with a null
@@ -31,6 +30,8 @@ id have no links and no component, and stay.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -48,13 +49,9 @@ SKETCH_BITS = 1024
 # Documents that take part in a candidate pair are first picked by a hash of
 # their id with this many values, so the table of picks can be broadcast.
 PICKS = 1 << 20
-# Texts outside an entry's main component that are compared with all its others.
-FEW = 32
-# Which shingles are rare is judged on about this many texts. Any order finds
-# all links; a good one compares fewer texts.
-SAMPLE_TEXTS = 20_000
-COMMON_SHINGLES = 1 << 20
-SIZE_STEP = 1.05
+# Shingles are counted in this many buckets to tell rare ones from common ones.
+# Any order finds all links; a good one compares fewer texts.
+COUNT_BITS = 18
 SKETCH = [f"bits_{part}" for part in range(SKETCH_BITS // 64)]
 _SIZE = CHUNKS * CHUNK_SYMBOLS
 _FACTORS = mix(np.arange(1, _SIZE + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
@@ -137,6 +134,12 @@ def _picked(texts: DataFrame, needed: DataFrame) -> DataFrame:
     return picked.drop("pick").join(needed, "id")
 
 
+def _close(pairs: DataFrame, marked: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` that their sketches do not rule out."""
+    both = pairs.join(marked.toDF("a", "left"), "a").join(marked.toDF("b", "right"), "b")
+    return both.where(_may_be_alike("left", "right", percent)).select("a", "b")
+
+
 def _confirmed(close: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose full sets reach the similarity."""
     close = stored(close, "near-candidates")
@@ -148,85 +151,66 @@ def _confirmed(close: DataFrame, texts: DataFrame, width: int, percent: int) ->
     return stored(both.where(100 * shared >= percent * union).select("a", "b"), "near-links")
 
 
-def _rarest(members: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """``members`` with ``size``, ``place`` and ``shingle``: each set's rarest shingles, the rarest at place 0.
+def _bucket(hashes: np.ndarray) -> np.ndarray:
+    return (hashes.view(np.uint64) >> np.uint64(64 - COUNT_BITS)).astype(np.int64)
+
+
+def _rarity(members: DataFrame, width: int) -> np.ndarray:
+    """For each bucket of shingles, in how many of the texts its shingles occur."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = np.zeros(1 << COUNT_BITS, dtype=np.int64)
+        for batch in batches:
+            for text in batch["text"]:
+                np.add.at(counts, _bucket(shingles(text, width)), 1)
+        used = np.flatnonzero(counts)
+        yield pd.DataFrame({"bucket": used, "texts": counts[used]})
+
+    counted = members.select("text").mapInPandas(run, "bucket bigint, texts bigint").groupBy("bucket").agg(F.sum("texts").alias("texts"))
+    found = counted.toPandas()
+    counts = np.zeros(1 << COUNT_BITS, dtype=np.int64)
+    counts[found["bucket"]] = found["texts"]
+    return counts
+
+
+def _rarest(members: DataFrame, width: int, percent: int) -> DataFrame:
+    """``id``, ``component``, ``size``, ``place`` and ``shingle``: each set's rarest shingles, the rarest at place 0.
 
     They are as many as a set can lack of a smaller one that is similar, and one more.
     """
-    share = min(1.0, SAMPLE_TEXTS / members.count())
-    sample = _picked(texts, members.select("id").sample(share, seed=0)).select(F.explode(_sets(F.col("text"), width)).alias("shingle"))
-    common = sample.groupBy("shingle").count().where("count > 1").orderBy(F.desc("count"), "shingle").limit(COMMON_SHINGLES).toPandas()
-    common = common.sort_values("shingle")
-    # The last entry stands for all shingles that are not common.
-    known = members.sparkSession.sparkContext.broadcast(
-        (common["shingle"].to_numpy(dtype=np.int64), np.append(common["count"].to_numpy(dtype=np.int64), 0)))
+    known = members.sparkSession.sparkContext.broadcast(_rarity(members, width))
 
     @F.pandas_udf("size bigint, shingles array<bigint>")
     def run(column: pd.Series) -> pd.DataFrame:
-        hashes, counts = known.value
         rows = []
         for text in column:
-            found = shingles(text, width).view(np.int64)
-            at = np.searchsorted(hashes, found)
-            at[np.append(hashes, 0)[at] != found] = len(hashes)
+            found = shingles(text, width)
             length = len(found) - -(-len(found) * percent // 100) + 1
-            rows.append((len(found), found[np.lexsort((found, counts[at]))][:length]))
+            order = np.lexsort((found, known.value[_bucket(found)]))[:length]
+            rows.append((len(found), found[order].view(np.int64)))
         return pd.DataFrame(rows, columns=["size", "shingles"])
 
-    chosen = _picked(texts, members).select("id", "component", run("text").alias("s"))
+    chosen = members.select("id", "component", run("text").alias("s"))
     return chosen.select("id", "component", "s.size", F.posexplode("s.shingles").alias("place", "shingle"))
 
 
-def _size_class(size: Column) -> Column:
-    return F.floor(F.log(size) / float(np.log(SIZE_STEP)))
-
+def _apart(members: DataFrame, width: int, percent: int) -> DataFrame:
+    """Pairs ``a``, ``b`` of ``members`` in different components that may be similar."""
+    rarest = stored(_rarest(members, width, percent), "near-rarest")
+    mixed = stored(_mixed(rarest, "shingle"), "near-shared")
+    outside = mixed.where("component != main").select("shingle", *(F.col(c).alias(f"other_{c}") for c in ("id", "component", "size", "place")))
+    # Similar sets share at least this many shingles, none of them before the first one they share.
+    needed = F.ceil((F.col("size") + F.col("other_size")) * percent / (100 + percent) - 1e-6)
+    enough = (F.col("size") - F.col("place") >= needed) & (F.col("other_size") - F.col("other_place") >= needed)
+    pairs = mixed.join(outside, "shingle").where((F.col("component") != F.col("other_component")) & enough)
+    return pairs.select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b")).distinct()
 
-def _meeting(rarest: DataFrame, larger: bool, percent: int) -> DataFrame:
-    """One row for each shingle and class of sizes in which a set has to look for similar ones.
 
-    ``larger`` tells whether the set is the larger or the smaller of the two.
-    Sets of sizes x and y that are similar share at least s shingles, so the first
-    x - s + 1 of the one and the first y - s + 1 of the other have one in common.
-    """
-    size = F.col("size")
-    own = _size_class(size)
-    if larger:
-        least = F.ceil(size * percent / 100 - 1e-6)
-        classes = F.sequence(_size_class(least), own)
-    else:
-        least = size
-        classes = F.sequence(own, _size_class(F.floor(size * 100 / percent + 1e-6)))
-    rows = rarest.withColumn("other", F.explode(classes))
-    # Not above the smallest size of the class, whatever the rounding.
-    other = F.greatest(least, F.floor(F.pow(F.lit(SIZE_STEP), F.col("other")) - 1e-3))
-    shared = F.ceil((size + other) * percent / (100 + percent) - 1e-6)
-    sizes = [F.col("other"), own] if larger else [own, F.col("other")]
-    return rows.where(F.col("place") <= size - shared).select(
-        F.struct("shingle", sizes[0].alias("smaller"), sizes[1].alias("larger")).alias("entry"), "id", "component", F.lit(larger).alias("is_larger"))
-
-
-def _split(members: DataFrame, marked: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """Pairs ``a``, ``b`` of ``members`` in different components that share one of their rarest shingles."""
-    rarest = stored(_rarest(members, texts, width, percent), "near-rarest")
-    between = rarest.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    rarest = stored(rarest.join(between.select("shingle"), "shingle"), "near-shared")
-    mixed = _mixed(_meeting(rarest, False, percent).union(_meeting(rarest, True, percent)))
-    mixed = stored(mixed.join(marked.withColumnRenamed("marks", "left"), "id"), "near-split")
-    smaller = mixed.where("not is_larger").select("entry", F.col("id").alias("a"), F.col("component").alias("of"),
-                                                  F.col("left").alias("right"), (F.col("component") == F.col("main")).alias("in_main"))
-    larger = mixed.where("is_larger")
-    apart = (F.col("component") != F.col("of")) & _may_be_alike("left", "right", percent)
-    pairs = smaller.where("not in_main").join(larger, "entry").where(apart).select("a", "id")
-    return pairs.union(smaller.where("in_main").join(larger.where("component != main"), "entry").where(apart).select("a", "id")).toDF("a", "b")
-
-
-def _mixed(placed: DataFrame) -> DataFrame:
-    """Rows of the entries with several components, with ``main``, the most frequent one, and ``others``, the rows outside it."""
-    sizes = placed.groupBy("entry", "component").agg(F.count("*").alias("size"))
-    mixed = sizes.groupBy("entry").agg(
-        F.count("*").alias("components"), F.max_by("component", F.struct("size", "component")).alias("main"),
-        (F.sum("size") - F.max("size")).alias("others"))
-    return placed.join(mixed.where("components > 1").drop("components"), "entry")
+def _mixed(placed: DataFrame, key: str) -> DataFrame:
+    """Rows of the keys with several components, with ``main``, the most frequent one of the key."""
+    sizes = placed.groupBy(key, "component").agg(F.count("*").alias("rows"))
+    mixed = sizes.groupBy(key).agg(F.count("*").alias("components"), F.max_by("component", F.struct("rows", "component")).alias("main"))
+    return placed.join(mixed.where("components > 1").drop("components"), key)
 
 
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
@@ -252,22 +236,16 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     hubs = met.select(F.col("id").alias("a"), F.explode(F.array("first", "last")).alias("b")).where("a != b")
     hubs = hubs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     marked = single.select("id", marks.alias("marks"))
-    hubs = hubs.join(marked.toDF("a", "left"), "a").join(marked.toDF("b", "right"), "b")
-    links = _confirmed(hubs.where(_may_be_alike("left", "right", percent)).select("a", "b"), texts, width, percent)
+    links = _confirmed(_close(hubs, marked, percent), texts, width, percent)
 
     # What the comparison with two members per entry may have left apart.
     joined = connected_components(links)
-    placed = met.select("entry", "id").join(joined.withColumnRenamed("node", "id"), "id", "left")
-    placed = placed.withColumn("component", F.coalesce("component", "id"))
-    mixed = stored(_mixed(placed).join(marked.withColumnRenamed("marks", "left"), "id"), "near-mixed")
-    crowded = stored(mixed.where(F.col("others") > FEW).select("id", "component").distinct(), "near-crowded")
-    mixed = mixed.where(F.col("others") <= FEW)
-    rest = mixed.where("component != main").select("entry", F.col("id").alias("a"), F.col("component").alias("of"), F.col("left").alias("right"))
-    apart = rest.join(mixed, "entry").where((F.col("component") != F.col("of")) & _may_be_alike("left", "right", percent))
-    apart = apart.select("a", F.col("id").alias("b"))
-    if not crowded.isEmpty():
-        apart = apart.union(_split(crowded, marked, texts, width, percent))
-    more = _confirmed(apart.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), texts, width, percent)
+    placed = met.join(joined.withColumnRenamed("node", "id"), "id", "left").select(
+        "entry", "id", F.coalesce("component", "id").alias("component"))
+    between = placed.groupBy("entry").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    members = stored(placed.join(between, "entry", "left_semi").select("id", "component").distinct(), "near-mixed")
+    apart = _apart(stored(_picked(texts, members), "near-apart"), width, percent)
+    more = _confirmed(_close(apart, marked, percent), texts, width, percent)
 
     components = connected_components(same.union(links).union(more)).withColumnRenamed("node", "id")
     result = signed.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))

@@ -1,7 +1,9 @@
 """Hashes of words and word sequences, computed on whole arrays.
 
-Words are runs of bytes other than ASCII white space. Hashes have 64 bits, so
-equal hashes are taken to mean equal words.
+Words are runs of bytes other than ASCII white space. A word is hashed as a
+polynomial in its bytes, once modulo each of two primes, which makes 62 bits.
+Equal hashes are taken to mean equal words. Prime moduli matter: modulo a power of
+two, regular patterns of a thousand letters have equal sums whatever the base.
 """
 
 from __future__ import annotations
@@ -16,20 +18,24 @@ WHITE = np.zeros(256, dtype=bool)
 WHITE[[0x20, *range(0x09, 0x0E)]] = True
 _WHITE_BYTES = re.compile(rb"[\x20\x09-\x0D]")
 _SLICE = 1 << 16  # bytes hashed at once, more where a word is longer
-_MODULUS = 1 << 64
 _BASE = 0x9E3779B97F4A7C15
-_BYTE_VALUES = np.random.default_rng(20240501).integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_BYTE_VALUES[WHITE] = 0
+# Each prime with its base. Products of two remainders fit 64 bits.
+_FIELDS = ((2_147_483_647, 1_203_987_211), (2_147_483_629, 1_575_931_491))
+_LONG_PART = 1 << 24  # bytes whose terms could add up to more than 64 bits
 
 
-def _powers(base: int, count: int) -> np.ndarray:
-    return np.cumprod(np.array([1] + [base] * (count - 1), dtype=np.uint64), dtype=np.uint64)
+def _powers(base: int, prime: int, count: int) -> np.ndarray:
+    """Powers of the base modulo the prime, each stretch from the one before."""
+    found = np.ones(1, dtype=np.uint64)
+    while len(found) < count:
+        found = np.concatenate([found, found * np.uint64(pow(base, len(found), prime)) % np.uint64(prime)])
+    return found[:count]
 
 
-@lru_cache(maxsize=1)
-def _tables(count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the base and of its inverse, by place in a slice."""
-    return _powers(_BASE, count), _powers(pow(_BASE, -1, _MODULUS), count)
+@lru_cache(maxsize=2)
+def _tables(count: int) -> list[tuple[np.uint64, np.ndarray, np.ndarray]]:
+    """For each prime: powers of the base and of its inverse, by place in a slice."""
+    return [(np.uint64(prime), _powers(base, prime, count), _powers(pow(base, -1, prime), prime, count)) for prime, base in _FIELDS]
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -57,10 +63,19 @@ def word_hashes(data: bytes) -> np.ndarray:
         codes = np.frombuffer(part, dtype=np.uint8)
         inside = np.concatenate([[False], ~WHITE[codes], [False]])
         edges = np.flatnonzero(inside[1:] != inside[:-1])
-        if len(edges):
-            powers, inverses = _tables(2 * _SLICE if len(part) <= 2 * _SLICE else 1 << len(part).bit_length())
-            sums = np.concatenate([[np.uint64(0)], np.cumsum(_BYTE_VALUES[codes] * powers[:len(codes)], dtype=np.uint64)])
-            found.append(mix((sums[edges[1::2]] - sums[edges[::2]]) * inverses[edges[::2]]))
+        if not len(edges):
+            continue
+        # Only white space counts as zero.
+        values = np.where(inside[1:-1], codes.astype(np.uint64) + np.uint64(1), np.uint64(0))
+        hashes = np.zeros(len(edges) // 2, dtype=np.uint64)
+        for prime, powers, inverses in _tables(2 * _SLICE if len(part) <= 2 * _SLICE else 1 << len(part).bit_length()):
+            terms = values * powers[:len(values)]
+            if len(part) > _LONG_PART:
+                terms %= prime
+            sums = np.concatenate([[np.uint64(0)], np.cumsum(terms, dtype=np.uint64)])
+            remainder = (sums[edges[1::2]] - sums[edges[::2]]) % prime * inverses[edges[::2]] % prime
+            hashes = (hashes << np.uint64(31)) | remainder
+        found.append(mix(hashes))
     return np.concatenate(found) if found else np.zeros(0, dtype=np.uint64)
 
 

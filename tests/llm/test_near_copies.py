@@ -101,7 +101,6 @@ def test_texts_that_share_only_a_template_are_not_compared_in_pairs(make_docs, f
         compared.append(close.count())
         return close.limit(0)
 
-    monkeypatch.setattr(module, "FEW", 0, raising=False)
     monkeypatch.setattr(module, "_may_be_alike", lambda *_: F.lit(True))
     monkeypatch.setattr(module, "_confirmed", count)
     docs = [(i, t) for i, t in forms if len(t.split()) > 205]
@@ -109,6 +108,29 @@ def test_texts_that_share_only_a_template_are_not_compared_in_pairs(make_docs, f
     assert compared[-1] < len(docs)
 
 
+def test_templates_of_mixed_sizes(make_docs):
+    """Made-up texts of very different lengths on one template, with copies that differ in length."""
+    draw = random.Random(9)
+    template = [f"t{i}" for i in range(120)]
+    made = []
+    for number in range(150):
+        own = [f"own{number}x{i}" for i in range(draw.choice([5, 20, 35, 90, 400]))]
+        text = template[draw.randrange(30):] + own
+        made += [" ".join(text), " ".join(text[:int(len(text) * draw.uniform(0.8, 1))])]
+    draw.shuffle(made)
+    found = near_copies(make_docs(list(enumerate(made))), width=2).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == by_all_pairs(enumerate(made), 2)
+
+
+def test_words_of_one_pattern_are_told_apart(make_docs):
+    """Made-up words of 1024 letters that sum up alike modulo a power of two."""
+    left, right = "a", "b"
+    for _ in range(10):
+        left, right = left + right, right + left
+    found = near_copies(make_docs([(1, f"x {left} y"), (2, f"x {right} y"), (3, f"{left}\0"), (4, left)]), width=2).collect()
+    assert all(r["kept"] for r in found)
+
+
 def test_empty_table(make_docs):
     assert near_copies(make_docs([])).count() == 0
 
