@@ -22,6 +22,7 @@ has not seen counts as one more word of its class that was seen zero times.
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -34,13 +35,13 @@ from pyspark.sql import functions as F
 
 from pitchline.llm.storage import stored
 
-# A word is common from a share of 1 in COMMON of all tokens, so there are at most as many.
-COMMON = 1 << 14
 ENDINGS = 1 << 12
 ENDING_BYTES = 3
+# A word is common from a share of 1 in COMMON of all tokens, so there are at most as many: what codes of two bytes leave.
+COMMON = (1 << 16) - ENDINGS - 1
 END = 0
 STRETCH = 256
-STRETCHES_AT_ONCE = 1024
+STRETCHES_AT_ONCE = 2048
 HELD_WORDS = 1 << 18
 # Until training says otherwise, states last: topics and languages then settle in few rounds.
 STAYS = 0.9
@@ -57,24 +58,23 @@ def ending(word: bytes) -> int:
 
 
 class SideBySide:
-    """Sequences of codes, the longest first, so that place ``t`` exists in the first ``width[t]``."""
+    """Sequences of codes, the longest first, stored place by place: ``steps`` are the slices of the places."""
 
     def __init__(self, sequences: list[np.ndarray]):
         lengths = np.array([len(s) for s in sequences])
         self.order = np.argsort(-lengths, kind="stable")
-        lengths = lengths[self.order]
-        self.codes = np.concatenate([sequences[i] for i in self.order])
-        self.starts = np.cumsum(lengths) - lengths
-        self.width = np.searchsorted(-lengths, -np.arange(lengths[0]), side="left")
-
-    def at(self, place: int) -> np.ndarray:
-        """Where place ``place`` of each sequence that has it lies in ``codes``."""
-        return self.starts[:self.width[place]] + place
+        widths = np.searchsorted(np.sort(-lengths), -np.arange(lengths.max()), side="left")
+        ends = np.cumsum(widths)
+        self.steps = [slice(end - width, end) for end, width in zip(ends.tolist(), widths.tolist(), strict=True)]
+        self.codes = np.empty(ends[-1], dtype=np.intp)
+        for rank, sequence in enumerate(self.order):
+            self.codes[(ends - widths)[:lengths[sequence]] + rank] = sequences[sequence]
 
 
 @dataclass
 class Model:
-    """Probabilities: ``first`` state of a text, ``resumed`` state of a later stretch, ``moves`` and ``choices`` by class."""
+    """Probabilities: of the ``first`` state of a text, of the ``resumed`` state of a later stretch, of ``moves`` from
+    state to state, and of each state's ``choices`` of a class."""
 
     first: np.ndarray
     resumed: np.ndarray
@@ -84,20 +84,23 @@ class Model:
     @classmethod
     def initial(cls, shares: np.ndarray, states: int, seed: int = 1) -> Model:
         """Every state chooses classes by their share in the corpus, changed at random to tell the states apart."""
-        drawn = shares[:, None] * np.exp(np.random.default_rng(seed).normal(size=(len(shares), states)))
+        drawn = shares * np.exp(np.random.default_rng(seed).normal(size=(states, len(shares))))
         even = np.full(states, 1 / states)
         moves = STAYS * np.eye(states) + (1 - STAYS) / states
-        return cls(even, even, moves, drawn / drawn.sum(axis=0))
+        return cls(even, even, moves, drawn / drawn.sum(axis=1, keepdims=True))
 
     def log_likelihood(self, sequences: list[np.ndarray]) -> np.ndarray:
         """Logarithm (base 10) of each whole sequence's probability, by the forward recursion scaled at every step."""
         side = SideBySide(sequences)
         found = np.zeros(len(sequences))
-        state = np.broadcast_to(self.first, (len(sequences), len(self.first)))
-        for place, width in enumerate(side.width):
-            state = (state[:width] @ self.moves if place else state) * self.choices[side.codes[side.at(place)]]
-            scale = state.sum(axis=1)
-            state = state / scale[:, None]
+        state = np.repeat(self.first[:, None], len(sequences), axis=1)
+        for place, step in enumerate(side.steps):
+            width = step.stop - step.start
+            if place:
+                state = self.moves.T @ state[:, :width]
+            state = state * self.choices[:, side.codes[step]]
+            scale = state.sum(axis=0)
+            state /= scale
             found[:width] += np.log10(scale)
         result = np.empty_like(found)
         result[side.order] = found
@@ -106,31 +109,38 @@ class Model:
     def expected(self, sequences: list[np.ndarray], opens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Expected first states, resumed states, moves and choices; ``opens`` marks sequences that start a text."""
         side = SideBySide(sequences)
-        emitted = self.choices[side.codes]
+        opens = opens[side.order]
+        # Single precision is enough, as every step is scaled.
+        emitted = np.take(self.choices.astype(np.float32), side.codes, axis=1)
+        to, back_to = self.moves.T.astype(np.float32), self.moves.astype(np.float32)
         share = np.empty_like(emitted)  # forward, then the share of each state at each place
         scales = []
-        opens = opens[side.order]
-        state = np.where(opens[:, None], self.first, self.resumed)
-        for place, width in enumerate(side.width):
-            here = side.at(place)
-            state = (state[:width] @ self.moves if place else state) * emitted[here]
-            scales.append(state.sum(axis=1, keepdims=True))
-            state = state / scales[-1]
-            share[here] = state
+        state = np.where(opens, self.first[:, None], self.resumed[:, None]).astype(np.float32)
+        for place, step in enumerate(side.steps):
+            if place:
+                state = to @ state[:, :step.stop - step.start]
+            state = state * emitted[:, step]
+            scales.append(state.sum(axis=0))
+            state /= scales[-1]
+            share[:, step] = state
         moves = np.zeros_like(self.moves)
-        back = np.ones((0, len(self.first)))
-        for place in range(len(side.width) - 1, -1, -1):
-            here = side.at(place)
-            back = np.concatenate([back, np.ones((len(here) - len(back), len(self.first)))])
+        back = np.ones((len(self.first), 0), dtype=np.float32)
+        for place in range(len(side.steps) - 1, -1, -1):
+            step = side.steps[place]
+            width = step.stop - step.start
+            if back.shape[1] < width:
+                back = np.concatenate([back, np.ones((len(back), width - back.shape[1]), dtype=np.float32)], axis=1)
             if place:
-                ahead = emitted[here] * back / scales[place]
-                moves += share[here - 1].T @ ahead
-            share[here] *= back
+                before = side.steps[place - 1].start
+                ahead = emitted[:, step] * back
+                ahead /= scales[place]
+                moves += share[:, before:before + width] @ ahead.T
+            share[:, step] *= back
             if place:
-                back = ahead @ self.moves.T
-        starts = share[side.starts]
-        choices = np.stack([np.bincount(side.codes, weights=column, minlength=len(self.choices)) for column in share.T], axis=1)
-        return starts[opens].sum(axis=0), starts[~opens].sum(axis=0), moves * self.moves, choices
+                back = back_to @ ahead
+        starts = share[:, side.steps[0]]
+        choices = np.stack([np.bincount(side.codes, weights=row, minlength=self.choices.shape[1]) for row in share])
+        return starts[:, opens].sum(axis=1, dtype=np.float64), starts[:, ~opens].sum(axis=1, dtype=np.float64), moves * self.moves, choices
 
 
 def _counted(words: DataFrame) -> DataFrame:
@@ -156,27 +166,28 @@ def _counted(words: DataFrame) -> DataFrame:
 
 @dataclass
 class Classes:
-    """Common words with their class and count, and ``tokens`` and ``words`` of every class."""
+    """Common words with their class and log10 of their count plus one, and ``tokens`` and ``words`` of every class."""
 
-    common: dict[bytes, tuple[int, int]]
+    common: dict[bytes, tuple[int, float]]
     tokens: np.ndarray
     words: np.ndarray
 
     def encode(self, text: str | None) -> tuple[bytes, list[bytes], list[int], int, float]:
         """Class codes of a text; its words that are not common, and how often each occurs; the number of tokens that
-        are common words, and the sum over these of log10 of the word's count plus one."""
+        are common words, and the sum of their logarithms."""
         words = words_of(text)
         classes, others, times, known, log_counts = {}, [], [], 0, 0.0
         for word, n in Counter(words).items():
             if word in self.common:
-                classes[word], count = self.common[word]
+                classes[word], log_count = self.common[word]
                 known += n
-                log_counts += n * np.log10(count + 1)
+                log_counts += n * log_count
             else:
                 classes[word] = ending(word)
                 others.append(word)
                 times.append(n)
-        codes = np.array([*[classes[word] for word in words], END], dtype="<u2")
+        codes = np.full(len(words) + 1, END, dtype="<u2")
+        codes[:-1] = np.fromiter(map(classes.__getitem__, words), dtype="<u2", count=len(words))
         return codes.tobytes(), others, times, known, log_counts
 
     @property
@@ -196,7 +207,7 @@ def _classes(counts: DataFrame, tokens: int, texts: int) -> Classes:
     sizes[0, 1 + ENDINGS:], sizes[1, 1 + ENDINGS:] = [row["n"] for row in common], 1
     for row in counts.where(~is_common).groupBy("ending").agg(F.sum("n"), F.count("*")).collect():
         sizes[:, row[0]] = row[1:]
-    return Classes({bytes(row["word"]): (1 + ENDINGS + i, row["n"]) for i, row in enumerate(common)}, *sizes)
+    return Classes({bytes(row["word"]): (1 + ENDINGS + i, math.log10(row["n"] + 1)) for i, row in enumerate(common)}, *sizes)
 
 
 def _encoded(texts: DataFrame, classes: Classes) -> DataFrame:
@@ -216,7 +227,7 @@ def _read_codes(column: pd.Series) -> list[np.ndarray]:
 
 def _improved(codes: DataFrame, model: Model, shares: np.ndarray) -> Model:
     """One round of Baum-Welch over all texts."""
-    size, states = model.choices.shape
+    states, size = model.choices.shape
     known = codes.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -227,7 +238,7 @@ def _improved(codes: DataFrame, model: Model, shares: np.ndarray) -> Model:
             for at in range(0, len(parts), STRETCHES_AT_ONCE):
                 sequences, opens = zip(*parts[at:at + STRETCHES_AT_ONCE], strict=True)
                 first, resumed, moves, choices = known.value.expected(list(sequences), np.array(opens))
-                total += np.concatenate([choices, moves, [first, resumed]])
+                total += np.concatenate([choices.T, moves, [first, resumed]])
         used = np.flatnonzero(total.any(axis=1))
         if len(used):
             yield pd.DataFrame({"line": used, "counts": list(total[used])})
@@ -241,7 +252,7 @@ def _improved(codes: DataFrame, model: Model, shares: np.ndarray) -> Model:
     choices = total[:size] + shares[:, None]
     rest = total[size:] + 1 / states
     return Model(rest[-2] / rest[-2].sum(), rest[-1] / rest[-1].sum(), rest[:states] / rest[:states].sum(axis=1, keepdims=True),
-                 choices / choices.sum(axis=0))
+                 (choices / choices.sum(axis=0)).T)
 
 
 def _chained(codes: Column, model: Model, classes: Classes, spark) -> Column:
@@ -286,11 +297,11 @@ def score_texts(docs: DataFrame, learns: Column, states: int = 8, rounds: int =
     scored = encoded.select("row", "id", "learns", F.expr("octet_length(codes) div 2").alias("n_tokens"), "known", "log_counts",
                             _chained(F.col("codes"), model, classes, docs.sparkSession).alias("chain"))
     joined = scored.join(looked_up.toDF("row", "other_known", "other_counts"), "row", "left").na.fill(0, ["other_known", "other_counts"])
-    every_count = F.col("log_counts") + F.col("other_counts") + float(np.log10(ends + 1))
+    every_count = F.col("log_counts") + F.col("other_counts") + math.log10(ends + 1)
     return joined.select(
         F.col("id").alias(id_col), "learns", "n_tokens",
         (F.col("known") + F.col("other_known") + (1 if ends else 0)).alias("n_known"),
         F.lit(tokens).cast("bigint").alias("train_tokens"),
-        (every_count - F.col("n_tokens") * float(np.log10(tokens + distinct + 1))).alias("base_score"),
+        (every_count - F.col("n_tokens") * math.log10(tokens + distinct + 1)).alias("base_score"),
         (F.col("chain") + F.col("other_counts")).alias("score"),
     )

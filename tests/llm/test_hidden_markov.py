@@ -19,15 +19,15 @@ from pitchline.llm.hidden_markov import Model, score_texts
 def small_model():
     draw = np.random.default_rng(4)
     even = lambda *shape: draw.dirichlet(np.ones(shape[-1]), shape[:-1])
-    return Model(even(3), even(3), even(3, 3), even(3, 5).T)
+    return Model(even(3), even(3), even(3, 3), even(3, 5))
 
 
 def paths(model, codes, start):
     """Probability of the codes together with every possible sequence of states."""
     for states in product(range(3), repeat=len(codes)):
-        p = start[states[0]] * model.choices[codes[0], states[0]]
+        p = start[states[0]] * model.choices[states[0], codes[0]]
         for before, state, code in zip(states, states[1:], codes[1:], strict=False):
-            p *= model.moves[before, state] * model.choices[code, state]
+            p *= model.moves[before, state] * model.choices[state, code]
         yield states, p
 
 
@@ -41,7 +41,7 @@ def test_likelihood_is_the_sum_over_all_state_sequences(small_model):
 
 def test_expected_counts_are_those_of_all_state_sequences(small_model):
     opens = np.array([True, False, True, True, False])
-    first, resumed, moves, choices = np.zeros(3), np.zeros(3), np.zeros((3, 3)), np.zeros((5, 3))
+    first, resumed, moves, choices = np.zeros(3), np.zeros(3), np.zeros((3, 3)), np.zeros((3, 5))
     for codes, opening in zip(SEQUENCES, opens, strict=True):
         every = list(paths(small_model, codes, small_model.first if opening else small_model.resumed))
         total = sum(p for _, p in every)
@@ -50,7 +50,7 @@ def test_expected_counts_are_those_of_all_state_sequences(small_model):
             for before, state in zip(states, states[1:], strict=False):
                 moves[before, state] += p / total
             for code, state in zip(codes, states, strict=True):
-                choices[code, state] += p / total
+                choices[state, code] += p / total
     for found, wanted in zip(small_model.expected(SEQUENCES, opens), (first, resumed, moves, choices), strict=True):
         assert np.allclose(found, wanted)
 
