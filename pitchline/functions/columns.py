@@ -95,6 +95,11 @@ def complete_sum(value: Column) -> Column:
     return F.when(F.count(value) == F.count(F.lit(1)), F.sum(value))
 
 
+def complete_exact_sum(value: Column) -> Column:
+    """``complete_sum`` of a double, added up as decimals so that the order of rows never shows."""
+    return complete_sum(value.try_cast("decimal(28,12)")).cast("double")
+
+
 def complete_sum_if(value: Column, observed: Column) -> Column:
     """Sum of value that is NULL unless ``observed`` holds on every row."""
     return F.when(F.bool_and(F.coalesce(observed, F.lit(False))), F.sum(value))

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchline.functions.columns import complete_sum
+from pitchline.functions.columns import complete_exact_sum, complete_sum
 from pitchline.functions.dedupe import latest_by
 from pitchline.operators.reconcile import alias_lookup, attach_id
 
@@ -88,12 +88,12 @@ def person_season(apps: DataFrame, key: Sequence[str] = PERSON_SEASON_KEY, extra
     """Totals per person, competition and season, or per another ``key``; a total
     is NULL when any appearance of the group lacks that value. ``extra`` are
     further aggregates to carry."""
+    ints = {"minutes", "goals", "assists", "defensive_contribution"}
     out = apps.groupBy(*key).agg(
         *extra,
         F.count_if(F.col("minutes") > 0).alias("appearances"),
-        *[complete_sum(F.col(c)).alias(c) for c in PERSON_SEASON_VALUES],
+        *[(complete_sum if c in ints else complete_exact_sum)(F.col(c)).alias(c) for c in PERSON_SEASON_VALUES],
     )
-    ints = {"minutes", "goals", "assists", "defensive_contribution"}
     return out.select(
         *[c for c in out.columns if c not in PERSON_SEASON_VALUES],
         *[F.col(c).cast("bigint" if c in ints else "double").alias(c) for c in PERSON_SEASON_VALUES],
@@ -140,7 +140,7 @@ def xg_rollup_players(staged_shots: DataFrame, aliases: DataFrame) -> DataFrame:
     """
     shots = staged_shots.withColumn("_src", F.lit("shotmap"))
     shots = attach_id(shots, alias_lookup(aliases), "person", "player_name", "person_id", "_src")
-    open_play = F.col("situation") != "penalty"
+    open_play = ~F.col("situation").eqNullSafe("penalty")
 
     def total(counted: F.Column) -> F.Column:
         unknown = F.count_if(counted & F.col("xg").isNull())

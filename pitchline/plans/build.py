@@ -15,15 +15,15 @@ from pyspark.sql import functions as F
 
 from pitchline.operators import marts, metrics, players, reconcile
 from pitchline.sources.results import scan_results_history, scan_season_files
-from pitchline.session import shared_root
+from pitchline.session import shared_root, written
 from pitchline.sources.tables import Tables
 
 
 class LeagueBuild:
     def __init__(self, spark: SparkSession, root: str, loaded_until: dt.datetime | None = None,
                  entities: DataFrame | None = None):
-        """``loaded_until`` leaves out per-season results rows loaded after
-        that instant, rebuilding the state before the latest deliveries.
+        """``loaded_until`` leaves out per-season results rows and player rows loaded
+        after that instant, rebuilding the state before the latest deliveries.
 
         ``entities`` (columns ``grain``, ``entity_id``) restricts the marts
         to those clubs and people. A club's season totals depend only on
@@ -39,6 +39,10 @@ class LeagueBuild:
     def _ids(self, grain: str) -> DataFrame:
         return self.entities.filter(F.col("grain") == grain).select(F.col("entity_id").alias("_id")).distinct()
 
+    def _delivered(self, rows: DataFrame) -> DataFrame:
+        """Rows of a feed that had been loaded by ``loaded_until``."""
+        return rows if self.loaded_until is None else rows.filter(F.col("loaded_at") <= F.lit(self.loaded_until))
+
     # results feeds
     @cached_property
     def spine(self) -> DataFrame:
@@ -46,10 +50,7 @@ class LeagueBuild:
 
     @cached_property
     def primary(self) -> DataFrame:
-        rows = self.t.season_results
-        if self.loaded_until is not None:
-            rows = rows.filter(F.col("loaded_at") <= F.lit(self.loaded_until))
-        return scan_season_files(rows)
+        return scan_season_files(self._delivered(self.t.season_results))
 
     @cached_property
     def aliases(self) -> DataFrame:
@@ -99,7 +100,7 @@ class LeagueBuild:
     # players and shots
     @cached_property
     def staged_players(self) -> DataFrame:
-        return players.stage_player_rows(self.t.player_match_rows)
+        return players.stage_player_rows(self._delivered(self.t.player_match_rows))
 
     @cached_property
     def resolved_players(self) -> DataFrame:
@@ -136,6 +137,11 @@ class LeagueBuild:
             "person_season": (self.person_season, "person_id"),
         }, self.entries)
 
+    def materialize(self, *stages: str) -> None:
+        """Write the named stages once; what is built on them starts from the files."""
+        for stage in stages:
+            self.__dict__[stage] = written(getattr(self, stage), stage)
+
     def materialize_matches(self) -> None:
         """Write the merged matches once to the shared checkpoint folder.
 

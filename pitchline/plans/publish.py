@@ -13,7 +13,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchline.operators import ingest, quality
+from pitchline.operators import ingest, publication, quality
 from pitchline.plans.build import LeagueBuild
 from pitchline.plans.ingest import SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA, captured_bodies, read_snapshots
 from pitchline.plans.quality import gate_frames, _occurrences
@@ -83,6 +83,23 @@ def publish_marts(spark: SparkSession, root: str, target: str | None = None) ->
     return mart_summary(marts)
 
 
+def marts_to_publish(b: LeagueBuild) -> dict[str, DataFrame]:
+    """The three published marts of a build, the season marts under them built once."""
+    b.materialize("club_season", "person_season")
+    return {"club_season": b.club_season_masked, "person_season": b.person_season, "metric_values": b.metric_values}
+
+
+def republish_changes(spark: SparkSession, root: str, published_before: str = "2025-12-01T00:00:00Z") -> DataFrame:
+    """Published marts brought up to date, only the competition seasons that differ written again.
+
+    The first publication holds what had been delivered by ``published_before``.
+    """
+    folder = new_folder(spark, "publication")
+    cutoff = dt.datetime.fromisoformat(published_before.replace("Z", "+00:00"))
+    publication.bring_up_to_date(marts_to_publish(LeagueBuild(spark, root, loaded_until=cutoff)), folder)
+    return publication.bring_up_to_date(marts_to_publish(LeagueBuild(spark, root)), folder)
+
+
 def core_build(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Resolve, merge, aggregate and gate; publish the club-season mart only
     when no name is unresolved and every gate passes. Returns the mart."""
