@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,6 +52,15 @@ def build_session(master: str | None = "local[*]", shuffle_partitions: int | Non
     return builder.getOrCreate()
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Let the executors' Python import this package, as ``--py-files`` would."""
+    package = Path(__file__).parent
+    if any(name.endswith(f"/{package.name}.zip") for name in spark.sparkContext.listFiles):
+        return
+    archive = shutil.make_archive(f"{tempfile.mkdtemp()}/{package.name}", "zip", package.parent, package.name)
+    spark.sparkContext.addPyFile(archive)
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 

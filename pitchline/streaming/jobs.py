@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from pitchline import schemas
 from pitchline.functions.columns import complete_sum_if, points
-from pitchline.operators import ingest, players
+from pitchline.operators import players
 from pitchline.operators.reconcile import alias_lookup, attach_id
 from pitchline.session import new_folder
 from pitchline.sources.results import season_from_file
 from pitchline.sources.tables import Tables
 from pitchline.streaming.latest import current, read_stream, run_latest_stream
+from pitchline.streaming.refresh import refresh
 
 MATCH_KEY = ["competition", "season", "home_key", "away_key"]
 
@@ -121,67 +122,8 @@ def shot_xg_stream(spark: SparkSession, root: str) -> DataFrame:
     return shot_xg_stream_run(spark, t.root, t.name_aliases, new_folder(spark, "shot-xg-stream"))
 
 
-SNAPSHOT_SCHEMA = (
-    "partition_key string, run_date date, content_sha256 string, uncompressed_bytes bigint, "
-    "body binary, received_at timestamp, batch_id bigint, source string"
-)
-
-
-def _snapshot_log(spark: SparkSession, table: str) -> DataFrame:
-    try:
-        return spark.read.schema(SNAPSHOT_SCHEMA).parquet(table)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc):
-            return spark.createDataFrame([], SNAPSHOT_SCHEMA)
-        raise
-
-
-def refresh_batch(batch: DataFrame, batch_id: int, table: str, late_table: str) -> None:
-    """Capture the changed payloads of one micro-batch of landing rows.
-
-    The partition state is derived from the snapshot log itself: each
-    partition's last capture of earlier batches seeds the replay of the
-    batch, which may span several run dates. Rows older than that capture
-    are reported in the late table. A batch that is replayed after a stop
-    sees the same state as before, and appends skip keys already present,
-    so it adds and reports nothing twice.
-    """
-    spark = batch.sparkSession
-    batch = batch.persist()
-    try:
-        log = _snapshot_log(spark, table)
-        rows = ingest.digests(batch)
-        outcomes, late = ingest.seeded_outcomes(rows, ingest.last_captures(log.filter(F.col("batch_id") < batch_id)))
-        (late.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(late_table))
-        caps = outcomes.filter(F.col("outcome") == "captured")
-        keys = caps.select("source", "partition_key", "run_date", "received_at", "content_sha256")
-        new = batch.filter(F.col("status") == 200).withColumns({
-            "content_sha256": F.sha2("body", 256), "uncompressed_bytes": F.octet_length("body").cast("bigint"),
-            "batch_id": F.lit(batch_id).cast("bigint")})
-        new = new.join(keys, keys.columns, "left_semi")
-        new = new.join(log.select("source", "partition_key", "run_date"),
-                       ["source", "partition_key", "run_date"], "left_anti")
-        new = new.select("partition_key", "run_date", "content_sha256", "uncompressed_bytes", "body",
-                         "received_at", "batch_id", "source").dropDuplicates(["source", "partition_key", "run_date"])
-        new.write.mode("append").partitionBy("source").parquet(table)
-    finally:
-        batch.unpersist()
-
-
-def ingest_refresh_stream_run(spark: SparkSession, folder: str, state: str,
-                              max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run the landing stream into the snapshot table under ``state``."""
-    table, late = f"{state}/snapshots", f"{state}/late"
-    s = read_stream(spark, folder, "feed_landing*", schemas.FEED_LANDING, max_files_per_trigger)
-    q = (s.writeStream.foreachBatch(lambda b, i: refresh_batch(b, i, table, late))
-         .option("checkpointLocation", f"{state}/checkpoint").trigger(availableNow=True).start())
-    q.awaitTermination()
-    return _snapshot_log(spark, table).select(
-        "source", "partition_key", "run_date", "content_sha256", "uncompressed_bytes")
-
-
 def ingest_refresh_stream(spark: SparkSession, root: str) -> DataFrame:
     """Snapshot table maintained from landing rows read as a stream."""
     t = Tables(spark, root)
-    return ingest_refresh_stream_run(spark, t.root, new_folder(spark, "refresh-stream"))
+    found = refresh(spark, t.root, new_folder(spark, "refresh-stream"))
+    return found.select("source", "partition_key", "run_date", "content_sha256", "uncompressed_bytes")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from pitchline import schemas
 from pitchline.plans import ingest as ingest_jobs
 from pitchline.plans.build import LeagueBuild
 from pitchline.streaming import jobs
+from pitchline.streaming.refresh import refresh
 
 
 def split_into_files(spark, folder, name, schema, out, parts=3, order="loaded_at"):
@@ -75,17 +77,35 @@ def test_refresh_stream_equals_replay(spark, sf001, tmp_path):
     feed.mkdir()
     state = str(tmp_path / "state")
     move_in(parts[0], str(feed), "feed_landing", 0)
-    jobs.ingest_refresh_stream_run(spark, str(feed), state).count()
+    refresh(spark, str(feed), state).count()
     move_in(parts[1], str(feed), "feed_landing", 1)
     move_in(parts[2], str(feed), "feed_landing", 2)
-    got = jobs.ingest_refresh_stream_run(spark, str(feed), state, max_files_per_trigger=1)
-    again = jobs.ingest_refresh_stream_run(spark, str(feed), state)  # idle: nothing new
+    got = refresh(spark, str(feed), state, max_files_per_trigger=1)
+    again = refresh(spark, str(feed), state)  # idle: nothing new
     want = ingest_jobs.replay_captures(spark, sf001).select("source", "partition_key", "run_date", "content_sha256")
     g = got.select("source", "partition_key", "run_date", "content_sha256")
     assert g.count() == want.count() == again.count()
     assert g.exceptAll(want).count() == 0
 
 
+@pytest.mark.parametrize("stops", [False, True])
+def test_refresh_stream_takes_files_in_any_order(spark, sf0001, tmp_path, stops):
+    parts = split_into_files(spark, sf0001, "feed_landing", schemas.FEED_LANDING, str(tmp_path), parts=5, order="received_at")
+    feed = tmp_path / "feed"
+    feed.mkdir()
+    state = str(tmp_path / "state")
+    for number, part in enumerate((3, 0, 4, 2, 1)):
+        move_in(parts[part], str(feed), "feed_landing", number)
+        if stops:  # one file in each run, dates complete at the end only
+            assert refresh(spark, str(feed), state, complete=False).isEmpty()
+    got = refresh(spark, str(feed), state, max_files_per_trigger=1)
+    want = ingest_jobs.replay_captures(spark, sf0001)
+    columns = ["source", "partition_key", "run_date", "received_at", "content_sha256"]
+    assert sorted(map(tuple, got.select(columns).collect())) == sorted(map(tuple, want.select(columns).collect()))
+    assert got.where("sha2(body, 256) = content_sha256").count() == got.count()
+    assert not os.path.exists(f"{state}/late")
+
+
 def test_refresh_stream_reports_late_rows(spark, tmp_path):
     # Made-up landing rows: the second file brings an observation older
     # than the partition's last capture.
@@ -98,10 +118,10 @@ def test_refresh_stream_reports_late_rows(spark, tmp_path):
     state = str(tmp_path / "state")
     spark.createDataFrame(first, schemas.FEED_LANDING).coalesce(1).write.parquet(str(feed / "a"))
     move_in(str(feed / "a"), str(feed), "feed_landing", 0)
-    jobs.ingest_refresh_stream_run(spark, str(feed), state).count()
+    refresh(spark, str(feed), state).count()
     spark.createDataFrame(late, schemas.FEED_LANDING).coalesce(1).write.parquet(str(feed / "b"))
     move_in(str(feed / "b"), str(feed), "feed_landing", 1)
-    snaps = jobs.ingest_refresh_stream_run(spark, str(feed), state)
+    snaps = refresh(spark, str(feed), state)
     assert sorted(r.run_date for r in snaps.collect()) == [d1, dt.date(2025, 8, 18)]
     reported = spark.read.parquet(f"{state}/late").collect()
     assert [r.run_date for r in reported] == [d2]
