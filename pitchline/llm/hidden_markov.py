@@ -42,7 +42,9 @@ COMMON = (1 << 16) - ENDINGS - 1
 END = 0
 STRETCH = 256
 STRETCHES_AT_ONCE = 2048
-HELD_WORDS = 1 << 18
+# Counts of words from a share of 1 in KNOWN of all tokens are sent to all tasks, those of other words are joined.
+KNOWN = 1 << 18
+HELD_WORDS = 1 << 20
 # Until training says otherwise, states last: topics and languages then settle in few rounds.
 STAYS = 0.9
 EXACT = "decimal(38,12)"
@@ -166,20 +168,21 @@ def _counted(words: DataFrame) -> DataFrame:
 
 @dataclass
 class Classes:
-    """Common words with their class and log10 of their count plus one, and ``tokens`` and ``words`` of every class."""
+    """Frequent words with their class and log10 of their count plus one, and what is known of every class: its ``tokens``
+    and, where words share it, how many ``words`` do."""
 
-    common: dict[bytes, tuple[int, float]]
+    frequent: dict[bytes, tuple[int, float]]
     tokens: np.ndarray
     words: np.ndarray
 
     def encode(self, text: str | None) -> tuple[bytes, list[bytes], list[int], int, float]:
-        """Class codes of a text; its words that are not common, and how often each occurs; the number of tokens that
-        are common words, and the sum of their logarithms."""
+        """Class codes of a text; its words that are not frequent, and how often each occurs; the number of tokens that
+        are frequent words, and the sum of their logarithms."""
         words = words_of(text)
         classes, others, times, known, log_counts = {}, [], [], 0, 0.0
         for word, n in Counter(words).items():
-            if word in self.common:
-                classes[word], log_count = self.common[word]
+            if word in self.frequent:
+                classes[word], log_count = self.frequent[word]
                 known += n
                 log_counts += n * log_count
             else:
@@ -192,22 +195,22 @@ class Classes:
 
     @property
     def log_sizes(self) -> np.ndarray:
-        """log10 of what a word's count plus one is divided by within its class; 0 where a class is one word."""
-        shared = np.log10(self.tokens + self.words + 1)
-        shared[ENDINGS + 1:] = shared[END] = 0
-        return shared
+        """log10 of what a word's count plus one is divided by within its class."""
+        return np.log10(self.tokens + self.words + 1)
 
 
 def _classes(counts: DataFrame, tokens: int, texts: int) -> Classes:
     """Classes of a corpus with ``tokens`` tokens, ends included, in ``texts`` texts."""
-    is_common = F.col("n") * COMMON >= tokens
-    common = counts.where(is_common).orderBy("word").select("word", "n").collect()
+    frequent = counts.where(F.col("n") * KNOWN >= tokens).orderBy("word").collect()
+    common = [row for row in frequent if row["n"] * COMMON >= tokens]
     sizes = np.zeros((2, 1 + ENDINGS + len(common)))
-    sizes[:, END] = texts, 1
-    sizes[0, 1 + ENDINGS:], sizes[1, 1 + ENDINGS:] = [row["n"] for row in common], 1
-    for row in counts.where(~is_common).groupBy("ending").agg(F.sum("n"), F.count("*")).collect():
+    sizes[0, END] = texts
+    sizes[0, 1 + ENDINGS:] = [row["n"] for row in common]
+    for row in counts.where(F.col("n") * COMMON < tokens).groupBy("ending").agg(F.sum("n"), F.count("*")).collect():
         sizes[:, row[0]] = row[1:]
-    return Classes({bytes(row["word"]): (1 + ENDINGS + i, math.log10(row["n"] + 1)) for i, row in enumerate(common)}, *sizes)
+    classes = {bytes(row["word"]): row["ending"] for row in frequent}
+    classes.update({bytes(row["word"]): 1 + ENDINGS + number for number, row in enumerate(common)})
+    return Classes({bytes(row["word"]): (classes[row["word"]], math.log10(row["n"] + 1)) for row in frequent}, *sizes)
 
 
 def _encoded(texts: DataFrame, classes: Classes) -> DataFrame:
@@ -290,7 +293,7 @@ def score_texts(docs: DataFrame, learns: Column, states: int = 8, rounds: int =
     for _ in range(rounds):
         model = _improved(encoded.where("learns"), model, shares)
 
-    # Words that are not common: none of them holds more than a small share of the rows.
+    # The words that are not frequent: none of them holds more than a small share of the rows.
     others = encoded.select("row", F.inline(F.arrays_zip(F.col("others").alias("word"), F.col("times").alias("times"))))
     looked_up = others.join(counts.select("word", "n"), "word").groupBy("row").agg(
         F.sum("times").alias("known"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("log_counts"))
@@ -303,5 +306,5 @@ def score_texts(docs: DataFrame, learns: Column, states: int = 8, rounds: int =
         (F.col("known") + F.col("other_known") + (1 if ends else 0)).alias("n_known"),
         F.lit(tokens).cast("bigint").alias("train_tokens"),
         (every_count - F.col("n_tokens") * math.log10(tokens + distinct + 1)).alias("base_score"),
-        (F.col("chain") + F.col("other_counts")).alias("score"),
+        (F.col("chain") + every_count).alias("score"),
     )

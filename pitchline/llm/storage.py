@@ -2,13 +2,9 @@
 
 from __future__ import annotations
 
-import shutil
-import tempfile
-from pathlib import Path
-
 from pyspark.sql import DataFrame, SparkSession
 
-from pitchline.session import new_folder, prepare
+from pitchline.session import new_folder, prepare, ship_package
 
 # Frees a query's shuffle files as soon as its result is written.
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -23,15 +19,6 @@ def ready(spark: SparkSession) -> SparkSession:
     return prepare(spark)
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Let the executors' Python import this package, as ``--py-files`` would."""
-    if any(name.endswith("/pitchline.zip") for name in spark.sparkContext.listFiles):
-        return
-    package = Path(__file__).parents[1]
-    archive = shutil.make_archive(f"{tempfile.mkdtemp()}/{package.name}", "zip", package.parent, package.name)
-    spark.sparkContext.addPyFile(archive)
-
-
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of a data folder."""
     return ready(spark).read.parquet(f"{root.rstrip('/')}/{name}.parquet")

@@ -67,6 +67,7 @@ def rows(odd_rows):
 @pytest.mark.parametrize("common", [8, 1 << 14])
 def test_scores(make_docs, rows, common, monkeypatch):
     monkeypatch.setattr(hidden_markov, "COMMON", common)
+    monkeypatch.setattr(hidden_markov, "KNOWN", 4 * common)
     held_out = F.coalesce(F.col("doc_id"), F.lit(0)) % 5 == 0
     found = score_texts(make_docs(rows).repartition(3), ~held_out, states=3, rounds=5).collect()
     assert len(found) == len(rows)
