@@ -45,20 +45,21 @@ RESOLVED_PLAYER_COLUMNS = [
 ]
 
 
-def appearances(resolved: DataFrame) -> DataFrame:
+def appearances(resolved: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """One row per appearance (person, competition, season, club, kickoff).
 
     Rows of both feeds for one appearance merge: minutes, goals and
     assists from the fantasy feed when it has the appearance, else the
     shot map; xG values from the shot map, else xG and xA from fantasy;
     defensive contributions from fantasy. ``in_fantasy`` and ``in_shotmap``
-    tell which feeds have the appearance.
+    tell which feeds have the appearance. Columns named in ``carry`` are kept for
+    both feeds, as ``f_<name>`` and ``s_<name>``.
     """
     rows = resolved.filter(F.col("person_id").isNotNull() & F.col("club_id").isNotNull())
     key = [*PERSON_SEASON_KEY, "club_id", "kickoff_at"]
     fantasy = F.col("row_source") == "fantasy"
     shotmap = F.col("row_source") == "shotmap"
-    values = F.struct(*[F.col(c) for c in PERSON_SEASON_VALUES], F.col("player_ref"))
+    values = F.struct(*[F.col(c) for c in PERSON_SEASON_VALUES], F.col("player_ref"), *carry)
     g = rows.repartition(*PERSON_SEASON_KEY).groupBy(*key).agg(
         F.max(F.when(fantasy, values)).alias("f"),
         F.max(F.when(shotmap, values)).alias("s"),
@@ -81,9 +82,29 @@ def appearances(resolved: DataFrame) -> DataFrame:
         F.col("s.xg_buildup").alias("xg_buildup"),
         F.col("f.defensive_contribution").alias("defensive_contribution"),
         has_f.alias("in_fantasy"), has_s.alias("in_shotmap"),
+        *[F.col(f"{side}.{c}").alias(f"{side}_{c}") for c in carry for side in "fs"],
     )
 
 
+def appearances_in_matches(resolved: DataFrame, merged: DataFrame) -> DataFrame:
+    """The appearance table: values, feeds and clubs of every appearance, and whether the match is known.
+
+    The opponent is the fantasy feed's, else the shot map's. Appearances without a
+    match stay, with ``in_matches`` false.
+    """
+    apps = appearances(resolved, carry=["opponent_id", "was_home"])
+    opponent, at_home = F.coalesce("f_opponent_id", "s_opponent_id"), F.coalesce("f_was_home", "s_was_home")
+    feeds = F.array_compact(F.array(F.when(F.col("in_fantasy"), "fantasy"), F.when(F.col("in_shotmap"), "shotmap")))
+    apps = apps.withColumns({
+        "home_club_id": F.when(at_home, F.col("club_id")).otherwise(opponent),
+        "away_club_id": F.when(at_home, opponent).otherwise(F.col("club_id")), "sources": feeds})
+    match = ["competition", "season", "home_club_id", "away_club_id"]
+    known = merged.select(*match).distinct().withColumn("in_matches", F.lit(True))
+    return apps.join(known, match, "left").select(
+        "person_id", "competition", "season", "club_id", "kickoff_at", "home_club_id", "away_club_id",
+        F.coalesce("in_matches", F.lit(False)).alias("in_matches"), *PERSON_SEASON_VALUES, "sources")
+
+
 def person_season(apps: DataFrame, key: Sequence[str] = PERSON_SEASON_KEY, extra: Sequence[F.Column] = ()) -> DataFrame:
     """Totals per person, competition and season, or per another ``key``; a total
     is NULL when any appearance of the group lacks that value. ``extra`` are

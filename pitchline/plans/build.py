@@ -8,6 +8,7 @@ marts). Stages are lazy DataFrames; nothing runs until a job acts.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Collection
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ from pitchline.sources.tables import Tables
 
 class LeagueBuild:
     def __init__(self, spark: SparkSession, root: str, loaded_until: dt.datetime | None = None,
-                 entities: DataFrame | None = None):
+                 entities: DataFrame | None = None, without: Collection[str] = ()):
         """``loaded_until`` leaves out per-season results rows and player rows loaded
         after that instant, rebuilding the state before the latest deliveries.
 
@@ -30,11 +31,15 @@ class LeagueBuild:
         the matches it played and a person's only on their appearances, so
         the restricted marts hold exactly the same rows for those entities,
         while the merge and aggregation work shrinks to them.
+
+        ``without`` names sources whose rows are left out: ``spine``, ``primary``,
+        ``fantasy`` or ``shotmap``.
         """
         self.spark = spark
         self.t = Tables(spark, root)
         self.loaded_until = loaded_until
         self.entities = entities
+        self.without = frozenset(without)
 
     def _ids(self, grain: str) -> DataFrame:
         return self.entities.filter(F.col("grain") == grain).select(F.col("entity_id").alias("_id")).distinct()
@@ -43,14 +48,18 @@ class LeagueBuild:
         """Rows of a feed that had been loaded by ``loaded_until``."""
         return rows if self.loaded_until is None else rows.filter(F.col("loaded_at") <= F.lit(self.loaded_until))
 
+    def _used(self, rows: DataFrame, source: F.Column) -> DataFrame:
+        """Rows of sources that are not left out."""
+        return rows.filter(~source.isin(*self.without)) if self.without else rows
+
     # results feeds
     @cached_property
     def spine(self) -> DataFrame:
-        return scan_results_history(self.t.results_history)
+        return scan_results_history(self._used(self.t.results_history, F.lit("spine")))
 
     @cached_property
     def primary(self) -> DataFrame:
-        return scan_season_files(self._delivered(self.t.season_results))
+        return scan_season_files(self._used(self._delivered(self.t.season_results), F.lit("primary")))
 
     @cached_property
     def aliases(self) -> DataFrame:
@@ -100,7 +109,7 @@ class LeagueBuild:
     # players and shots
     @cached_property
     def staged_players(self) -> DataFrame:
-        return players.stage_player_rows(self._delivered(self.t.player_match_rows))
+        return players.stage_player_rows(self._used(self._delivered(self.t.player_match_rows), F.col("row_source")))
 
     @cached_property
     def resolved_players(self) -> DataFrame:

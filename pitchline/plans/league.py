@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pitchline.operators import compare as cmp
 from pitchline.operators import lineage, marts, metrics, panels, players, reconcile
 from pitchline.plans.build import LeagueBuild
+from pitchline.session import stored_by_key
 
 
 def resolve_names(spark: SparkSession, root: str) -> DataFrame:
@@ -178,6 +179,17 @@ def person_panels_by_club(spark: SparkSession, root: str) -> DataFrame:
     return panels.person_panels_by_club(spark, appearances, b.entries)
 
 
+def appearances(spark: SparkSession, root: str) -> DataFrame:
+    """One row per person and match from both player feeds, transferred players included.
+
+    Stored by person, competition and season, so later totals need no shuffle.
+    """
+    b = LeagueBuild(spark, root)
+    staged = players.stage_player_rows(b.t.player_match_rows.unionByName(b.t.moved_player_rows))
+    found = players.appearances_in_matches(players.resolve_players(staged, b.aliases), b.merged)
+    return stored_by_key(found, "appearances", players.PERSON_SEASON_KEY)
+
+
 def scan_results_history(spark: SparkSession, root: str) -> DataFrame:
     """The historical results file, typed, one row per distinct filed match."""
     return LeagueBuild(spark, root).spine

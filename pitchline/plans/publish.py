@@ -100,6 +100,45 @@ def republish_changes(spark: SparkSession, root: str, published_before: str = "2
     return publication.bring_up_to_date(marts_to_publish(LeagueBuild(spark, root)), folder)
 
 
+# The source register after the fantasy feed's terms changed, with a trial feed that was never cleared.
+WITHDRAWN_REGISTER = (
+    *(r for r in ingest.REGISTER if r.source != "fantasy"),
+    ingest.RegisteredSource("fantasy", "excluded", False),
+    ingest.RegisteredSource("scrape-beta", "excluded", False),
+)
+
+
+def withdraw_source(spark: SparkSession, root: str, register=WITHDRAWN_REGISTER) -> DataFrame:
+    """Every published metric value that changes or disappears without the sources that may no longer be used.
+
+    The new folder holds ``withdrawn`` (their names), ``snapshots`` (all captured payloads but
+    theirs) and ``marts``, the publication of the build without them.
+    """
+    t = Tables(spark, root)
+    known = ingest.register_frame(spark, register)
+    used = spark.createDataFrame([(s,) for s in ("spine", "primary", "fantasy", "shotmap")], "source string")
+    seen = used.union(t.feed_landing.select("source")).union(known.select("source")).distinct()
+    withdrawn = seen.join(known, "source", "left").where("terms_status is null or terms_status = 'excluded'").select("source")
+    folder = new_folder(spark, "withdrawal")
+    withdrawn.coalesce(1).write.parquet(f"{folder}/withdrawn")
+    names = [row["source"] for row in spark.read.parquet(f"{folder}/withdrawn").collect()]
+    log.warning("withdrawn sources: %s", ", ".join(sorted(names)))
+    landing = t.feed_landing.where(~F.col("source").isin(*names)) if names else t.feed_landing
+    captured_bodies(landing, ingest.replay_captures(landing)).select(*SNAPSHOT_COLUMNS).write.partitionBy("source").parquet(f"{folder}/snapshots")
+
+    marts = marts_to_publish(LeagueBuild(spark, root, without=names))
+    publication.bring_up_to_date(marts, f"{folder}/marts")
+    after = publication.read_published(spark, f"{folder}/marts", "metric_values", marts["metric_values"].schema)
+    before = LeagueBuild(spark, root).metric_values
+    key = ["grain", "competition", "season", "entity_id", "metric_id"]
+    # The registry may hold an entry twice, never with two values.
+    sides = [side.groupBy(*key).agg(F.max("value").alias(name), F.lit(True).alias(f"in_{name}"))
+             for side, name in ((before, "value_before"), (after, "value_after"))]
+    both = sides[0].join(sides[1], key, "full")
+    return both.where(~F.col("value_before").eqNullSafe(F.col("value_after"))).select(
+        *key, "value_before", "value_after", F.col("in_value_after").isNull().alias("gone"))
+
+
 def core_build(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Resolve, merge, aggregate and gate; publish the club-season mart only
     when no name is unresolved and every gate passes. Returns the mart."""

@@ -97,6 +97,10 @@ FEED_LANDING = _s(
     ("etag", S), ("body", BIN), ("received_at", TS),
 )
 
+ALIAS_FILES = _s(("alias_file", S), ("source", S), ("entity_type", S), ("raw_name", S), ("canonical_id", S))
+
+RAW_FILES = _s(("path", S), ("content", BIN))
+
 TABLES = {
     "results_history": RESULTS_HISTORY,
     "season_results": SEASON_RESULTS,
@@ -111,4 +115,7 @@ TABLES = {
     "api_pages": API_PAGES,
     "repo_files": REPO_FILES,
     "feed_landing": FEED_LANDING,
+    "shared_comparisons": COMPARISON_REQUESTS,
+    "alias_files": ALIAS_FILES,
+    "raw_files": RAW_FILES,
 }

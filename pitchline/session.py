@@ -97,6 +97,22 @@ def written(frame: DataFrame, name: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def stored_by_key(frame: DataFrame, name: str, keys: list[str]) -> DataFrame:
+    """Write ``frame`` as a table bucketed and sorted by ``keys`` and read it back.
+
+    Jobs that group or join the table by all these keys need no shuffle. The table is
+    registered in the session's catalog under a name that starts with ``name``.
+    """
+    spark = frame.sparkSession
+    path = new_folder(spark, name)
+    table = path.rsplit("/", 1)[-1].replace("-", "_")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # One task for each bucket, so that each is one file.
+    (frame.repartition(buckets, *keys).write.format("parquet").bucketBy(buckets, *keys).sortBy(*keys)
+     .option("path", path).saveAsTable(table))
+    return spark.table(table)
+
+
 def _count():
     n = 0
     while True:
