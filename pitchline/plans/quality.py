@@ -6,11 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchline.operators import marts, metrics, profile, proposals, quality
+from pitchline.operators import clusters, marts, metrics, profile, proposals, quality
 from pitchline.operators.reconcile import alias_lookup, attach_id
 from pitchline.operators.marts import tier_of
 from pitchline.plans.build import LeagueBuild
-
+from pitchline.session import ship_package
 
 
 def _occurrences(b: LeagueBuild) -> DataFrame:
@@ -44,6 +44,15 @@ def check_entity_registry(spark: SparkSession, root: str) -> DataFrame:
     return quality.check_entity_registry(b.t.entity_registry, b.aliases, b.t.player_match_rows)
 
 
+def alias_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Ids that approved aliases and those offered for import tie together, with a chain that links them."""
+    t = LeagueBuild(spark, root).t
+    ship_package(spark)
+    columns = ["entity_type", "raw_name", "canonical_id"]
+    approved = t.name_aliases.where("status = 'approved'").select(*columns)
+    return clusters.alias_clusters(approved.union(t.alias_files.select(*columns)))
+
+
 def accept_alias_proposals(spark: SparkSession, root: str) -> DataFrame:
     """Alias proposals accepted or reported with a reason."""
     b = LeagueBuild(spark, root)
