@@ -166,12 +166,21 @@ def _counted(words: DataFrame) -> DataFrame:
     return words.mapInPandas(run, "word binary, ending int, n bigint").groupBy("word", "ending").agg(F.sum("n").alias("n"))
 
 
+class Numbers(dict):
+    """Number of every frequent word; other words get one for their ending, after the last."""
+
+    def __missing__(self, word: bytes) -> int:
+        return len(self) + ending(word)
+
+
 @dataclass
 class Classes:
-    """Frequent words with their class and log10 of their count plus one, and what is known of every class: its ``tokens``
-    and, where words share it, how many ``words`` do."""
+    """Numbers of words; the class and log10 of the count plus one by number; and what is known of every class: its
+    ``tokens`` and, where words share it, how many ``words`` do."""
 
-    frequent: dict[bytes, tuple[int, float]]
+    numbers: Numbers
+    classes: np.ndarray
+    log_counts: np.ndarray
     tokens: np.ndarray
     words: np.ndarray
 
@@ -179,19 +188,12 @@ class Classes:
         """Class codes of a text; its words that are not frequent, and how often each occurs; the number of tokens that
         are frequent words, and the sum of their logarithms."""
         words = words_of(text)
-        classes, others, times, known, log_counts = {}, [], [], 0, 0.0
-        for word, n in Counter(words).items():
-            if word in self.frequent:
-                classes[word], log_count = self.frequent[word]
-                known += n
-                log_counts += n * log_count
-            else:
-                classes[word] = ending(word)
-                others.append(word)
-                times.append(n)
-        codes = np.full(len(words) + 1, END, dtype="<u2")
-        codes[:-1] = np.fromiter(map(classes.__getitem__, words), dtype="<u2", count=len(words))
-        return codes.tobytes(), others, times, known, log_counts
+        found = np.fromiter(map(self.numbers.__getitem__, words), dtype=np.int64, count=len(words))
+        counts = Counter(words)
+        others = [word for word in counts if word not in self.numbers]
+        times = [counts[word] for word in others]
+        codes = np.append(self.classes[found], np.uint16(END)).astype("<u2")
+        return codes.tobytes(), others, times, len(words) - sum(times), float(self.log_counts[found].sum())
 
     @property
     def log_sizes(self) -> np.ndarray:
@@ -208,9 +210,11 @@ def _classes(counts: DataFrame, tokens: int, texts: int) -> Classes:
     sizes[0, 1 + ENDINGS:] = [row["n"] for row in common]
     for row in counts.where(F.col("n") * COMMON < tokens).groupBy("ending").agg(F.sum("n"), F.count("*")).collect():
         sizes[:, row[0]] = row[1:]
-    classes = {bytes(row["word"]): row["ending"] for row in frequent}
-    classes.update({bytes(row["word"]): 1 + ENDINGS + number for number, row in enumerate(common)})
-    return Classes({bytes(row["word"]): (classes[row["word"]], math.log10(row["n"] + 1)) for row in frequent}, *sizes)
+    numbers = Numbers({bytes(row["word"]): number for number, row in enumerate(frequent)})
+    own = {row["word"]: 1 + ENDINGS + number for number, row in enumerate(common)}
+    classes = [own.get(row["word"], row["ending"]) for row in frequent] + list(range(ENDINGS + 1))
+    log_counts = [math.log10(row["n"] + 1) for row in frequent] + [0.0] * (ENDINGS + 1)
+    return Classes(numbers, np.array(classes, dtype=np.uint16), np.array(log_counts), *sizes)
 
 
 def _encoded(texts: DataFrame, classes: Classes) -> DataFrame:
