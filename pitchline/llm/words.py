@@ -16,6 +16,8 @@ import numpy as np
 
 WHITE = np.zeros(256, dtype=bool)
 WHITE[[0x20, *range(0x09, 0x0E)]] = True
+# Only white space counts as zero.
+_VALUES = np.where(WHITE, 0, np.arange(1, 257)).astype(np.uint64)
 _WHITE_BYTES = re.compile(rb"[\x20\x09-\x0D]")
 _SLICE = 1 << 16  # bytes hashed at once, more where a word is longer
 _BASE = 0x9E3779B97F4A7C15
@@ -65,15 +67,16 @@ def word_hashes(data: bytes) -> np.ndarray:
         edges = np.flatnonzero(inside[1:] != inside[:-1])
         if not len(edges):
             continue
-        # Only white space counts as zero.
-        values = np.where(inside[1:-1], codes.astype(np.uint64) + np.uint64(1), np.uint64(0))
-        hashes = np.zeros(len(edges) // 2, dtype=np.uint64)
+        values = _VALUES[codes]
+        sums = np.zeros(len(values) + 1, dtype=np.uint64)
+        starts, ends = edges[::2], edges[1::2]
+        hashes = np.zeros(len(starts), dtype=np.uint64)
         for prime, powers, inverses in _tables(2 * _SLICE if len(part) <= 2 * _SLICE else 1 << len(part).bit_length()):
             terms = values * powers[:len(values)]
             if len(part) > _LONG_PART:
                 terms %= prime
-            sums = np.concatenate([[np.uint64(0)], np.cumsum(terms, dtype=np.uint64)])
-            remainder = (sums[edges[1::2]] - sums[edges[::2]]) % prime * inverses[edges[::2]] % prime
+            np.cumsum(terms, out=sums[1:])
+            remainder = (sums[ends] - sums[starts]) % prime * inverses[starts] % prime
             hashes = (hashes << np.uint64(31)) | remainder
         found.append(mix(hashes))
     return np.concatenate(found) if found else np.zeros(0, dtype=np.uint64)
