@@ -129,3 +129,15 @@ def file_suffix(path: Column) -> Column:
     """Suffix from the last '.' of the file name ('' when none), case kept."""
     name = F.regexp_extract(path, r"([^/]*)$", 1)
     return F.regexp_extract(name, r"(\.[^.]*)$", 1)
+
+
+# A field in double quotes up to the next comma or the end, else all up to the next comma.
+QUOTED = '"[^"]*(?:""[^"]*)*"'
+FIELD = f",({QUOTED}(?![^,])|[^,]*)"
+
+
+def csv_fields(line: Column) -> Column:
+    """The fields of a CSV line; in quotes a comma is text and a doubled quote is one."""
+    written = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD), F.lit(1))
+    return F.transform(written, lambda f: F.when(
+        f.rlike(f"^{QUOTED}\\z"), F.replace(F.substring(f, F.lit(2), F.char_length(f) - 2), F.lit('""'), F.lit('"'))).otherwise(f))

@@ -6,6 +6,8 @@ acknowledged gap, and the gap itself stays visible in the report.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -305,20 +307,30 @@ def gate_report(counts: list[DataFrame]) -> DataFrame:
     return out.unionByName(total)
 
 
-class GateFailure(RuntimeError):
+class CheckFailure(RuntimeError):
+    """Raised by a check that found offending rows."""
+
+
+class GateFailure(CheckFailure):
     """Raised when a gate has violations that are not acknowledged gaps."""
 
 
-def enforce(report_rows: list) -> None:
-    """Stop the build on any failing gate, naming the gate and its counts."""
-    failing = [r for r in report_rows if r["verdict"] == "fail" and r["gate"] != "all"]
-    if failing:
-        detail = "; ".join(f"{r['gate']}: {r['violations']} violations, {r['waived']} waived" for r in failing)
-        raise GateFailure(f"quality gates failed: {detail}")
+def violation_rows(gates: dict[str, tuple[DataFrame, F.Column | None]]) -> DataFrame:
+    """Every violation of every gate: ``gate``, whether it is ``waived``, and the offending ``values`` as JSON.
 
+    ``gates`` maps a gate to its violations and the condition that marks waived ones.
+    """
+    parts = [rows.select(F.lit(gate).alias("gate"), F.coalesce(known if known is not None else F.lit(False), F.lit(False)).alias("waived"),
+                         F.to_json(F.struct("*")).alias("values")) for gate, (rows, known) in gates.items()]
+    return reduce(DataFrame.unionByName, parts)
 
-class CheckFailure(RuntimeError):
-    """Raised by a check that found offending rows."""
+
+def enforce(report_rows: list, listed: str) -> None:
+    """Stop the build on any failing gate, naming the gates, their counts and where all offending values are ``listed``."""
+    failing = [r for r in report_rows if r["verdict"] == "fail" and r["gate"] != "all"]
+    if failing:
+        detail = "; ".join(f"gate={r['gate']} violations={r['violations']} waived={r['waived']}" for r in failing)
+        raise GateFailure(f"failing gates: {detail}; all values are listed in {listed}")
 
 
 def fail_if_any(rows: DataFrame, label: str, columns: list[str], shown: int = 20) -> None:

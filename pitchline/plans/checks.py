@@ -9,10 +9,8 @@ publish drift and the quality gates.
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
-from pitchline.operators import quality as quality_ops
-from pitchline.operators.quality import CheckFailure, fail_if_any
+from pitchline.operators.quality import fail_if_any
 from pitchline.plans import publish, quality, repos
 from pitchline.plans.build import LeagueBuild
 
@@ -36,20 +34,6 @@ def require_no_drift(spark: SparkSession, root: str) -> None:
                 ["side", "competition", "season", "club_id"])
 
 
-def require_gates(spark: SparkSession, root: str, examples: int = 5) -> None:
-    """Stop on any gate with unwaived violations, naming the gate, its counts
-    and its first unwaived rows."""
-    b = LeagueBuild(spark, root)
-    gates = quality.gate_violations(b)
-    report = quality_ops.gate_report(
-        [quality_ops.gate_counts(name, rows, known) for name, (rows, known) in gates.items()]).collect()
-    failing = [r for r in report if r["verdict"] == "fail" and r["gate"] != "all"]
-    if not failing:
-        return
-    lines = []
-    for r in failing:
-        rows, known = gates[r["gate"]]
-        unwaived = rows if known is None else rows.filter(~F.coalesce(known, F.lit(False)))
-        sample = [", ".join(f"{k}={v}" for k, v in x.asDict().items()) for x in unwaived.limit(examples).collect()]
-        lines.append(f"gate={r['gate']} violations={r['violations']} waived={r['waived']}: " + " | ".join(sample))
-    raise CheckFailure("failing gates: " + "; ".join(lines))
+def require_gates(spark: SparkSession, root: str) -> None:
+    """Stop on any gate with unwaived violations, naming the gates and the table of all offending values."""
+    publish.require_gates(LeagueBuild(spark, root))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pitchline.operators import ingest, publication, quality
 from pitchline.plans.build import LeagueBuild
 from pitchline.plans.ingest import SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA, captured_bodies, read_snapshots
-from pitchline.plans.quality import gate_frames, _occurrences
+from pitchline.plans.quality import gate_violations, _occurrences
 from pitchline.session import new_folder, shared_root
 from pitchline.sources.tables import Tables
 
@@ -48,9 +48,21 @@ def mart_summary(marts: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def evaluate_gates(b: LeagueBuild) -> list:
-    """Every gate in one job; returns the report rows (one per gate)."""
-    return quality.gate_report(gate_frames(b)).collect()
+def evaluate_gates(b: LeagueBuild) -> tuple[list, str]:
+    """Every gate in one job: the report rows (one per gate) and the table that lists all violations."""
+    gates = gate_violations(b)
+    listed = new_folder(b.spark, "gate-violations")
+    quality.violation_rows(gates).write.parquet(listed)
+    rows = b.spark.read.parquet(listed)
+    every = b.spark.createDataFrame([(name,) for name in gates], "gate string")
+    counts = every.join(rows, "gate", "left").groupBy("gate").agg(
+        F.count("values").alias("violations"), F.count_if("waived").cast("bigint").alias("waived"))
+    return quality.gate_report([counts]).collect(), listed
+
+
+def require_gates(b: LeagueBuild) -> None:
+    """Stop with GateFailure when any gate has violations that are not waived."""
+    quality.enforce(*evaluate_gates(b))
 
 
 def publish_if_clean(b: LeagueBuild, marts: dict[str, DataFrame], target: str | None = None,
@@ -60,9 +72,8 @@ def publish_if_clean(b: LeagueBuild, marts: dict[str, DataFrame], target: str |
     Returns the versioned folder written, or None when nothing was (failing
     gates and their counts are logged).
     """
-    report = evaluate_gates(b)
     try:
-        quality.enforce(report)
+        require_gates(b)
     except quality.GateFailure as failure:
         log.warning("nothing published: %s", failure)
         return None

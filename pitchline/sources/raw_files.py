@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pitchline.functions.columns import csv_fields
 from pitchline.sources.feeds import PLAYER_FEED_SCHEMA
 from pitchline.sources.results import parse_feed_date, season_from_file
 
@@ -25,13 +26,13 @@ SEASON_COLUMNS = {
     "match_date": "date", "home_team": "string", "away_team": "string", "home_goals": "int", "away_goals": "int",
     "home_ht_goals": "int", "away_ht_goals": "int", "referee": "string", "home_shots": "int", "away_shots": "int",
 }
-# A field in double quotes up to the next comma or the end, else all up to the next comma.
-QUOTED = '"[^"]*(?:""[^"]*)*"'
-FIELD = f",({QUOTED}(?![^,])|[^,]*)"
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """``path`` (below the folder) and ``content`` of every file of a folder and its subfolders."""
+    """``path`` (below the folder) and ``content`` of every file of a folder and its subfolders.
+
+    Spark's reader leaves out files of zero bytes.
+    """
     found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
     below = F.substring_index("path", f"{folder.rstrip('/')}/", -1)
     return found.select(below.alias("path"), "content")
@@ -94,13 +95,6 @@ def landing_rows(found: DataFrame) -> DataFrame:
         F.col("run_date").cast("timestamp").alias("received_at"))
 
 
-def _fields(line: Column) -> Column:
-    """The fields of a CSV line, quotes resolved."""
-    written = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD), F.lit(1))
-    return F.transform(written, lambda f: F.when(
-        f.rlike(f"^{QUOTED}\\z"), F.replace(F.substring(f, F.lit(2), F.char_length(f) - 2), F.lit('""'), F.lit('"'))).otherwise(f))
-
-
 def _lines(body: Column) -> Column:
     """The lines of a text that are not empty, with their number from 1; a byte order mark is left out."""
     text = F.regexp_replace(body.cast("string"), r"^\uFEFF", "")
@@ -111,9 +105,9 @@ def _lines(body: Column) -> Column:
 def csv_lines(found: DataFrame) -> DataFrame:
     """``path``, ``partition_key``, ``header`` (column names), ``line_no``, ``line`` and ``fields`` of all further lines."""
     lines = _lines(F.col("body"))
-    headed = found.select("path", "partition_key", lines.alias("lines"), _fields(F.get(lines, F.lit(0))["text"]).alias("header"))
+    headed = found.select("path", "partition_key", lines.alias("lines"), csv_fields(F.get(lines, F.lit(0))["text"]).alias("header"))
     each = headed.select("path", "partition_key", "header", F.inline(F.slice("lines", F.lit(2), F.greatest(F.size("lines"), F.lit(1)))))
-    return each.select("path", "partition_key", "header", "line_no", F.col("text").alias("line"), _fields(F.col("text")).alias("fields"))
+    return each.select("path", "partition_key", "header", "line_no", F.col("text").alias("line"), csv_fields(F.col("text")).alias("fields"))
 
 
 def season_rows(lines: DataFrame) -> DataFrame:
@@ -194,7 +188,7 @@ def file_fields(found: DataFrame) -> DataFrame:
     parsed = documents.mapInPandas(run, "source string, run_date date, path string, field string, types array<string>")
     first = F.get(_lines(F.col("body")), F.lit(0))["text"]
     headers = readable.where(F.endswith("partition_key", F.lit(".csv"))).select(
-        "source", "run_date", "path", F.explode(F.array_distinct(_fields(first))).alias("field"), F.array(F.lit("text")).alias("types"))
+        "source", "run_date", "path", F.explode(F.array_distinct(csv_fields(first))).alias("field"), F.array(F.lit("text")).alias("types"))
     return parsed.unionByName(headers)
 
 
