@@ -15,6 +15,7 @@ from pitchline.plans import feeds as feed_jobs
 from pitchline.plans import ingest as ingest_jobs
 from pitchline.sources import feeds
 from pitchline.streaming import jobs
+from pitchline.streaming.refresh import refresh, snapshots
 
 DAY = dt.date(2025, 9, 1)
 AT = dt.datetime(2025, 9, 1, 6)
@@ -63,11 +64,11 @@ def test_player_shot_totals(spark):
     aliases = spark.createDataFrame([("shotmap", "person", "Ann", "ann", "approved"), ("shotmap", "person", "Bo", "bo", "approved")],
                                     "source string, entity_type string, raw_name string, canonical_id string, status string")
     shots = spark.createDataFrame(
-        [("L", 2020, "Ann", "penalty", 0.5, "goal"), ("L", 2020, "Ann", "corner", 0.25, "saved"), ("L", 2020, "Bo", "penalty", None, "goal"),
+        [("L", 2020, "Ann", "penalty", 0.5, "goal"), ("L", 2020, "Ann", "corner", 0.25, "saved"), ("L", 2020, "Ann", None, 0.125, "saved"), ("L", 2020, "Bo", "penalty", None, "goal"),
          ("L", 2020, None, "corner", 0.1, "goal"), ("L", 2020, "ann", "corner", 0.1, "goal")],
         "competition string, season int, player_name string, situation string, xg double, outcome string")
     assert sorted(tuple(r) for r in xg_rollup_players(shots, aliases).collect()) == [
-        ("L", 2020, "ann", 2, 1, 0.75, 0.25), ("L", 2020, "bo", 1, 1, None, 0.0)]
+        ("L", 2020, "ann", 3, 1, 0.875, 0.375), ("L", 2020, "bo", 1, 1, None, 0.0)]
 
 
 def test_streams_read_a_table_stored_as_a_folder(spark, sf0001, tmp_path):
@@ -79,11 +80,11 @@ def test_streams_read_a_table_stored_as_a_folder(spark, sf0001, tmp_path):
 
 
 def test_a_replayed_batch_adds_no_snapshot_and_no_late_row(spark, sf0001, tmp_path):
-    batch = spark.read.schema(schemas.FEED_LANDING).parquet(f"{sf0001}/feed_landing.parquet")
-    table, late = str(tmp_path / "snapshots"), str(tmp_path / "late")
-
-    def run():
-        jobs.refresh_batch(batch, 0, table, late)
-        return spark.read.parquet(table).count(), spark.read.schema("source string").parquet(late).count()
-
-    assert run() == run()
+    before = refresh(spark, sf0001, str(tmp_path)).collect()
+    # As if the run had stopped after writing its last batches, before noting that they were done.
+    commits = sorted((p for p in (tmp_path / "checkpoint" / "commits").iterdir() if p.name.isdigit()), key=lambda p: int(p.name))
+    commits[-1].unlink()
+    commits[-1].with_name(f".{commits[-1].name}.crc").unlink()
+    refresh(spark, sf0001, str(tmp_path))
+    assert sorted(map(str, snapshots(spark, str(tmp_path)).collect())) == sorted(map(str, before))
+    assert len(before) > 0 and not (tmp_path / "late").exists()
