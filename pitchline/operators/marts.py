@@ -28,16 +28,18 @@ def _scored() -> F.Column:
     return F.col("goals_for").isNotNull() & F.col("goals_against").isNotNull()
 
 
-def club_season(detail: DataFrame, win: int = 3, draw: int = 1, extra: Sequence[F.Column] = ()) -> DataFrame:
+def club_season(detail: DataFrame, win: int = 3, draw: int = 1, extra: Sequence[F.Column] = (),
+                within: Sequence[str] = ()) -> DataFrame:
     """Team metrics per club, competition and season from merged matches.
 
     Half-time goals and statistics come from the primary row chosen for
     the match; they are NULL when the spine supplied the match. ``extra`` are
-    further aggregates over ``club_match_rows`` to carry.
+    further aggregates over ``club_match_rows`` to carry; ``within`` names further
+    columns to group by.
     """
-    rows = club_match_rows(detail)
+    rows = club_match_rows(detail, within)
     gf, ga, ok = F.col("goals_for"), F.col("goals_against"), _scored()
-    out = rows.groupBy(*CLUB_SEASON_KEY).agg(
+    out = rows.groupBy(*within, *CLUB_SEASON_KEY).agg(
         F.count(F.lit(1)).alias("played"),
         complete_sum_if((gf > ga).cast("int"), ok).alias("won"),
         complete_sum_if((gf == ga).cast("int"), ok).alias("drawn"),
@@ -49,9 +51,9 @@ def club_season(detail: DataFrame, win: int = 3, draw: int = 1, extra: Sequence[
         *[complete_sum(F.col(s)).alias(s) for s in STAT_COLUMNS],
         *extra,
     )
-    carried = [c for c in out.columns if c not in CLUB_SEASON_KEY and c not in CLUB_SEASON_METRICS]
+    carried = [c for c in out.columns if c not in (*within, *CLUB_SEASON_KEY, *CLUB_SEASON_METRICS)]
     return out.select(
-        *CLUB_SEASON_KEY,
+        *within, *CLUB_SEASON_KEY,
         *[F.col(c).cast("bigint").alias(c) for c in CLUB_SEASON_METRICS],
         *carried,
     )

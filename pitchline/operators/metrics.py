@@ -7,9 +7,9 @@ and turned into column expressions. Mart rows never leave the executors.
 
 from __future__ import annotations
 
-import contextlib
+import ast
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,10 +47,27 @@ def sql_text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+ARITHMETIC = {ast.Add: "try_add", ast.Sub: "try_subtract", ast.Mult: "try_multiply", ast.Div: "try_divide"}
+
+
+def forgiving_sql(expression: str) -> str:
+    """An arithmetic expression over columns as SQL that gives NULL, not an error, for a division by zero."""
+    def sql(node: ast.expr) -> str:
+        if isinstance(node, ast.BinOp) and type(node.op) in ARITHMETIC:
+            return f"{ARITHMETIC[type(node.op)]}({sql(node.left)}, {sql(node.right)})"
+        if isinstance(node, ast.UnaryOp) and isinstance(node.op, ast.USub):
+            return f"(-{sql(node.operand)})"
+        if isinstance(node, (ast.Name, ast.Constant)):
+            return ast.unparse(node)
+        raise ValueError(f"not an arithmetic expression: {expression}")
+
+    return sql(ast.parse(expression.strip(), mode="eval").body)
+
+
 def expression_sql(entry: Entry, columns: set[str]) -> str | None:
     """SQL for an entry's rounded expression, or None when it names other columns."""
     if entry.expression and expression_names(entry.expression) <= columns:
-        return f"ROUND(CAST(({entry.expression}) AS DOUBLE), {int(entry.precision or 0)})"
+        return f"ROUND(CAST({forgiving_sql(entry.expression)} AS DOUBLE), {int(entry.precision or 0)})"
     return None
 
 
@@ -92,27 +109,10 @@ def expression_names(expression: str | None) -> set[str]:
     return set(IDENT.findall(expression or ""))
 
 
-@contextlib.contextmanager
-def lenient_arithmetic(spark: SparkSession):
-    """Analyse registry expressions so that division by zero gives NULL.
-
-    Registry expressions are plain SQL over mart columns; a ratio over an
-    empty denominator must be NULL rather than stop the job. The setting is
-    captured when the projection is analysed, which happens inside this
-    block, and is restored afterwards.
-    """
-    key = "spark.sql.ansi.enabled"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "false")
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
-
-
 def metric_values(spark: SparkSession, marts: dict[str, tuple[DataFrame, str]],
-                  entries: list[Entry]) -> DataFrame:
-    """Long table (grain, competition, season, entity_id, metric_id, value).
+                  entries: list[Entry], carry: Sequence[str] = ()) -> DataFrame:
+    """Long table (grain, competition, season, entity_id, metric_id, value),
+    after the mart columns named in ``carry``.
 
     ``marts`` maps a grain to its mart and entity column. Each mart is
     scanned once; its rows are expanded to one row per registry entry with
@@ -132,11 +132,10 @@ def metric_values(spark: SparkSession, marts: dict[str, tuple[DataFrame, str]],
             items.append(item_sql(e, value))
         if not items:
             continue
-        with lenient_arithmetic(spark):
-            parts.append(mart.selectExpr(
-                f"{sql_text(grain)} AS grain", "competition", "season", f"`{entity_col}` AS entity_id",
-                f"inline(array({', '.join(items)}))",
-            ))
+        parts.append(mart.selectExpr(
+            *carry, f"{sql_text(grain)} AS grain", "competition", "season", f"`{entity_col}` AS entity_id",
+            f"inline(array({', '.join(items)}))",
+        ))
     if not parts:
         return spark.createDataFrame(
             [], "grain string, competition string, season int, entity_id string, metric_id string, value double")
@@ -160,8 +159,7 @@ def constructed_metrics(spark: SparkSession, person_seasons: DataFrame, entries:
     if not items:
         return spark.createDataFrame(
             [], "person_id string, competition string, season int, metric_id string, value double")
-    with lenient_arithmetic(spark):
-        return person_seasons.selectExpr("person_id", "competition", "season", f"inline(array({', '.join(items)}))")
+    return person_seasons.selectExpr("person_id", "competition", "season", f"inline(array({', '.join(items)}))")
 
 
 def mask_by_tier(club_seasons: DataFrame, entries: list[Entry], key: list[str]) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchline.operators import metrics, players
@@ -11,14 +11,13 @@ from pitchline.operators.reconcile import MATCH_KEY
 VALUE_KEY = ["competition", "season", "grain", "metric_id"]
 
 
-def match_panels(spark: SparkSession, merged: DataFrame, entries: list[metrics.Entry]) -> DataFrame:
+def match_panels(merged: DataFrame, entries: list[metrics.Entry]) -> DataFrame:
     """Every merged match with the metrics registered at match grain, ordered by metric id.
 
     A match has an empty panel when no entry applies; NULL values stay in it.
     """
     panel = metrics.panel_sql([e for e in entries if e.grain == "match"], set(merged.columns), metrics.expression_sql)
-    with metrics.lenient_arithmetic(spark):
-        return merged.selectExpr(*MATCH_KEY, "match_date", f"{panel} AS panel")
+    return merged.selectExpr(*MATCH_KEY, "match_date", f"{panel} AS panel")
 
 
 def match_values(panels: DataFrame) -> DataFrame:
@@ -58,7 +57,7 @@ def competition_panels(values: DataFrame, registry: DataFrame) -> DataFrame:
         F.coalesce("entities", F.array().cast("array<string>")).alias("best_entities"))
 
 
-def person_panels_by_club(spark: SparkSession, appearances: DataFrame, entries: list[metrics.Entry]) -> DataFrame:
+def person_panels_by_club(appearances: DataFrame, entries: list[metrics.Entry]) -> DataFrame:
     """Each person's season split into spells, the longest runs of matches for one club and competition."""
     ordered = Window.partitionBy("person_id", "season").orderBy("kickoff_at", "competition", "club_id")
     club = F.struct("competition", "club_id")
@@ -68,5 +67,4 @@ def person_panels_by_club(spark: SparkSession, appearances: DataFrame, entries:
     totals = players.person_season(rows, key, [F.min("kickoff_at").alias("first_match"), F.max("kickoff_at").alias("last_match")])
     columns = {"appearances", *players.PERSON_SEASON_VALUES}
     panel = metrics.panel_sql([e for e in entries if e.grain == "person_season"], columns, metrics.value_sql)
-    with metrics.lenient_arithmetic(spark):
-        return totals.selectExpr(*key, "first_match", "last_match", f"{panel} AS panel")
+    return totals.selectExpr(*key, "first_match", "last_match", f"{panel} AS panel")

@@ -14,6 +14,7 @@ from pitchline.operators.reconcile import alias_lookup, attach_id
 
 PLAYER_ROW_KEY = ["row_source", "fixture_id", "player_ref"]
 PERSON_SEASON_KEY = ["person_id", "competition", "season"]
+APPEARANCE_KEY = [*PERSON_SEASON_KEY, "club_id", "kickoff_at"]
 PERSON_SEASON_VALUES = [
     "minutes", "goals", "assists", "xg", "npxg", "xa", "xg_chain", "xg_buildup",
     "defensive_contribution",
@@ -45,7 +46,7 @@ RESOLVED_PLAYER_COLUMNS = [
 ]
 
 
-def appearances(resolved: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+def appearances(resolved: DataFrame, carry: Sequence[str] = (), within: Sequence[str] = ()) -> DataFrame:
     """One row per appearance (person, competition, season, club, kickoff).
 
     Rows of both feeds for one appearance merge: minutes, goals and
@@ -53,10 +54,10 @@ def appearances(resolved: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     shot map; xG values from the shot map, else xG and xA from fantasy;
     defensive contributions from fantasy. ``in_fantasy`` and ``in_shotmap``
     tell which feeds have the appearance. Columns named in ``carry`` are kept for
-    both feeds, as ``f_<name>`` and ``s_<name>``.
+    both feeds, as ``f_<name>`` and ``s_<name>``; ``within`` names further columns of the key.
     """
     rows = resolved.filter(F.col("person_id").isNotNull() & F.col("club_id").isNotNull())
-    key = [*PERSON_SEASON_KEY, "club_id", "kickoff_at"]
+    key = [*within, *APPEARANCE_KEY]
     fantasy = F.col("row_source") == "fantasy"
     shotmap = F.col("row_source") == "shotmap"
     values = F.struct(*[F.col(c) for c in PERSON_SEASON_VALUES], F.col("player_ref"), *carry)

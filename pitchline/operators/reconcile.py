@@ -8,6 +8,8 @@ stays unresolved.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -96,20 +98,21 @@ def primary_payload() -> F.Column:
     )
 
 
-def merge_detail(resolved: DataFrame) -> DataFrame:
+def merge_detail(resolved: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """One row per match key with the chosen row of each feed.
 
     One group-by on the match key keeps, per feed, its single row:
     the spine's repeats are equal; for the primary feed the latest
     ``loaded_at`` wins, then the greatest home and away goals (NULL
     lowest). ``spine`` and ``primary`` are those rows as structs (NULL
-    when the feed lacks the match).
+    when the feed lacks the match). Rows merge only within equal values
+    of the columns named in ``within``, which are kept.
     """
     both = resolved.filter(F.col("home_club_id").isNotNull() & F.col("away_club_id").isNotNull())
     is_spine = F.col("source") == "spine"
     is_primary = F.col("source") == "primary"
     spine_row = F.struct(F.col("home_goals"), F.col("away_goals"), F.col("match_date"))
-    g = both.groupBy(*MATCH_KEY).agg(
+    g = both.groupBy(*within, *MATCH_KEY).agg(
         F.max(F.when(is_spine, spine_row)).alias("spine"),
         F.max(F.when(is_primary, primary_payload())).alias("primary"),
         F.sort_array(F.collect_set("source")).alias("sources"),
@@ -121,7 +124,7 @@ def merge_detail(resolved: DataFrame) -> DataFrame:
         return F.when(primary_wins, F.col(f"primary.{field}")).otherwise(F.col(f"spine.{field}"))
 
     return g.select(
-        *MATCH_KEY,
+        *within, *MATCH_KEY,
         pick("match_date").alias("match_date"),
         pick("home_goals").alias("home_goals"),
         pick("away_goals").alias("away_goals"),
@@ -163,11 +166,12 @@ def per_source_matches(detail: DataFrame) -> DataFrame:
     return spine.unionByName(primary)
 
 
-def club_match_rows(detail: DataFrame) -> DataFrame:
+def club_match_rows(detail: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Each merged match twice, once from each club's side.
 
     Columns: competition, season, club_id, opponent_id, match_date,
-    goals_for, goals_against, ht_goals_for and the club's statistics.
+    goals_for, goals_against, ht_goals_for and the club's statistics,
+    after the columns named in ``carry``.
     """
     def side(us: str, them: str) -> F.Column:
         return F.struct(
@@ -178,6 +182,6 @@ def club_match_rows(detail: DataFrame) -> DataFrame:
             *[F.col(f"{us}_{s}").alias(s) for s in STAT_COLUMNS],
         )
     return detail.select(
-        "competition", "season", "match_date", "winner",
+        *carry, "competition", "season", "match_date", "winner",
         F.inline(F.array(side("home", "away"), side("away", "home"))),
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchline.operators import compare as cmp
-from pitchline.operators import lineage, marts, metrics, panels, players, reconcile
+from pitchline.operators import lineage, marts, metrics, panels, players, reconcile, revisions
 from pitchline.plans.build import LeagueBuild
 from pitchline.session import stored_by_key
 
@@ -145,6 +145,17 @@ def compare(spark: SparkSession, root: str) -> DataFrame:
     return cmp.compare(requests, problems, b.metric_values, b.t.metric_registry)
 
 
+def comparison_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """Every value of a shared comparison that has changed since the link was made."""
+    t = LeagueBuild(spark, root).t
+    requests = cmp.valid_requests(
+        t.shared_comparisons, cmp.validate_comparisons(t.shared_comparisons, t.entity_registry, t.metric_registry))
+    named = requests.select("grain", F.explode("entity_ids").alias("entity_id")).distinct()
+    b = LeagueBuild(spark, root, entities=named)
+    deliveries = players.resolve_players(revisions.delivered_player_rows(t.player_match_rows), b.aliases)
+    return revisions.comparison_revisions(requests, b.resolved, deliveries, b.metric_values, b.entries)
+
+
 def attribution(spark: SparkSession, root: str) -> DataFrame:
     """Sources, labels and definition links behind each valid request."""
     b = LeagueBuild(spark, root)
@@ -161,13 +172,13 @@ def entity_panels(spark: SparkSession, root: str) -> DataFrame:
 def match_panels(spark: SparkSession, root: str) -> DataFrame:
     """The metrics registered for matches, evaluated for every match."""
     b = LeagueBuild(spark, root)
-    return panels.match_panels(spark, b.merged, b.entries)
+    return panels.match_panels(b.merged, b.entries)
 
 
 def competition_panels(spark: SparkSession, root: str) -> DataFrame:
     """Coverage, mean and best entities of every metric per competition and season."""
     b = LeagueBuild(spark, root)
-    of_matches = panels.match_values(panels.match_panels(spark, b.merged, b.entries))
+    of_matches = panels.match_values(panels.match_panels(b.merged, b.entries))
     return panels.competition_panels(b.metric_values.unionByName(of_matches), b.t.metric_registry)
 
 
@@ -176,7 +187,7 @@ def person_panels_by_club(spark: SparkSession, root: str) -> DataFrame:
     b = LeagueBuild(spark, root)
     staged = players.stage_player_rows(b.t.player_match_rows.unionByName(b.t.moved_player_rows))
     appearances = players.appearances(players.resolve_players(staged, b.aliases))
-    return panels.person_panels_by_club(spark, appearances, b.entries)
+    return panels.person_panels_by_club(appearances, b.entries)
 
 
 def appearances(spark: SparkSession, root: str) -> DataFrame:

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchline.operators import clusters, marts, metrics, profile, proposals, quality
+from pitchline.operators import approvals, clusters, marts, metrics, profile, proposals, quality
 from pitchline.operators.reconcile import alias_lookup, attach_id
 from pitchline.operators.marts import tier_of
 from pitchline.plans.build import LeagueBuild
@@ -53,6 +53,15 @@ def alias_clusters(spark: SparkSession, root: str) -> DataFrame:
     return clusters.alias_clusters(approved.union(t.alias_files.select(*columns)))
 
 
+def proposal_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Matches and appearances that each pending alias proposal would add, lose or change if it alone were approved."""
+    b = LeagueBuild(spark, root)
+    # Both sides of every change start from the resolved rows.
+    b.materialize("resolved", "resolved_players")
+    proposals = approvals.pending_proposals(b.aliases, b.t.alias_files)
+    return approvals.proposal_impact(proposals, b.aliases, b.t.entity_registry, b.resolved, b.resolved_players)
+
+
 def accept_alias_proposals(spark: SparkSession, root: str) -> DataFrame:
     """Alias proposals accepted or reported with a reason."""
     b = LeagueBuild(spark, root)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from pitchline.operators import ingest, metrics, panels, quality, workflow
@@ -22,9 +23,9 @@ def test_match_panels(spark):
                                    "competition string, season int, home_club_id string, away_club_id string, match_date date, home_goals int, away_goals int")
     entries = [entry("z", "match", "home_goals / away_goals"), entry("a", "match", "home_goals - away_goals", "bad"),
                entry("other", "match", "corners"), entry("club", "club_season", "home_goals")]
-    found = {(r["season"], r["home_club_id"]): [tuple(p) for p in r["panel"]] for r in panels.match_panels(spark, merged, entries).collect()}
+    found = {(r["season"], r["home_club_id"]): [tuple(p) for p in r["panel"]] for r in panels.match_panels(merged, entries).collect()}
     assert found == {(2000, "a"): [("a", None), ("z", 1.5)], (2000, "b"): [("a", None), ("z", None)], (1990, "a"): [("a", None), ("z", None)]}
-    assert {tuple(r["panel"]) for r in panels.match_panels(spark, merged, []).collect()} == {()}
+    assert {tuple(r["panel"]) for r in panels.match_panels(merged, []).collect()} == {()}
 
 
 def test_competition_panels(spark):
@@ -50,7 +51,7 @@ def test_spells_number_every_change_of_club(spark):
     rows = [("p", "L1", 2020, club, day, minutes, 1, 0, None, None, None, None, None, None)
             for club, day, minutes in zip("aabaa", days, (90, 0, 45, 90, 90), strict=True)]
     entries = [entry("goals", "person_season", "goals"), entry("rate", "person_season", "goals / minutes * 90")]
-    found = panels.person_panels_by_club(spark, spark.createDataFrame(rows, columns), entries).orderBy("spell").collect()
+    found = panels.person_panels_by_club(spark.createDataFrame(rows, columns), entries).orderBy("spell").collect()
     assert [(r["spell"], r["club_id"], r["first_match"], r["last_match"], [p["value"] for p in r["panel"]]) for r in found] == [
         (1, "a", days[0], days[1], [2.0, 2.0]), (2, "b", days[2], days[2], [1.0, 2.0]), (3, "a", days[3], days[4], [2.0, 1.0])]
 
@@ -118,3 +119,12 @@ def test_milestones(spark):
     blocks = spark.createDataFrame([("r", "dash", 9), ("s", "Dash", 1)], "repo string, rule string, blocks long")
     found = {r["milestone"]: tuple(r)[2:] for r in workflow.milestone_record(prs, people, events, blocks).collect()}
     assert found == {"m": (2, 0.5, 4, 1, 2, 3.5, 4.0, 3, 1), None: (1, 1.0, 0, 0, 0, 0.0, None, 0, 0)}
+
+
+def test_arithmetic_gives_null_for_a_division_by_zero(spark):
+    row = spark.createDataFrame([(6, 0, 4)], "a bigint, b bigint, c bigint")
+    found = row.selectExpr(*map(metrics.forgiving_sql, ["a / b", "a - b - c", "3 * (a + c) / c", "-a / c", "a / (c - 4)"])).first()
+    assert tuple(found) == (None, 2, 7.5, -1.5, None)
+    assert spark.conf.get("spark.sql.ansi.enabled") == "true"
+    with pytest.raises(ValueError, match="not an arithmetic expression"):
+        metrics.forgiving_sql("exp(a)")
