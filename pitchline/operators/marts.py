@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchline.functions.columns import complete_sum, complete_sum_if, points
+from pitchline.functions.ranking import rank_descending
 from pitchline.operators.reconcile import club_match_rows
 from pitchline.sources.results import STAT_COLUMNS
 
@@ -186,8 +187,7 @@ def season_improvement(club_seasons: DataFrame) -> DataFrame:
     )
     out = prev.select("club_id", "season", "ppm", "previous_ppm",
                       (F.col("ppm") - F.col("previous_ppm")).alias("delta"))
-    return out.withColumn(
-        "rank", F.rank().over(Window.partitionBy("season").orderBy(F.desc("delta"))).cast("int"))
+    return rank_descending(out, "season", "delta")
 
 
 def club_form_table(detail: DataFrame, length: int = 5) -> DataFrame:
