@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pitchline.operators import compare as cmp
 from pitchline.operators import lineage, marts, metrics, panels, players, reconcile, revisions
 from pitchline.plans.build import LeagueBuild
-from pitchline.session import stored_by_key
+from pitchline.session import stored_by_key, written
 
 
 def resolve_names(spark: SparkSession, root: str) -> DataFrame:
@@ -146,13 +146,20 @@ def compare(spark: SparkSession, root: str) -> DataFrame:
 
 
 def comparison_revisions(spark: SparkSession, root: str) -> DataFrame:
-    """Every value of a shared comparison that has changed since the link was made."""
+    """Every value of a shared comparison that has changed since the link was made.
+
+    The stages that both sides start from are written once. Today's player
+    rows are the deliveries that nothing has replaced.
+    """
     t = LeagueBuild(spark, root).t
-    requests = cmp.valid_requests(
-        t.shared_comparisons, cmp.validate_comparisons(t.shared_comparisons, t.entity_registry, t.metric_registry))
+    problems = cmp.validate_comparisons(t.shared_comparisons, t.entity_registry, t.metric_registry)
+    requests = written(cmp.valid_requests(t.shared_comparisons, problems), "valid-requests")
     named = requests.select("grain", F.explode("entity_ids").alias("entity_id")).distinct()
     b = LeagueBuild(spark, root, entities=named)
-    deliveries = players.resolve_players(revisions.delivered_player_rows(t.player_match_rows), b.aliases)
+    b.materialize("resolved")
+    deliveries = written(players.resolve_players(revisions.delivered_player_rows(t.player_match_rows), b.aliases), "deliveries")
+    b.resolved_players = deliveries.where("known_until IS NULL")
+    b.materialize("club_season", "person_season")
     return revisions.comparison_revisions(requests, b.resolved, deliveries, b.metric_values, b.entries)
 
 
