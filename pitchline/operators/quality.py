@@ -65,12 +65,12 @@ def check_entity_registry(entities: DataFrame, aliases: DataFrame, player_rows:
     two_ids = approved.groupBy("source", "entity_type", "raw_name").agg(
         F.array_sort(F.collect_set("canonical_id")).alias("ids")).filter(F.size("ids") >= 2).select(
         F.lit("name_two_ids").alias("check"), subject.alias("subject"), F.array_join("ids", ",").alias("detail"))
-    lk = alias_lookup(aliases).filter(F.col("entity_type") == "person")
-    names = player_rows.select("row_source", "fixture_id", "player_name").distinct()
-    resolved = names.join(
-        lk.select(F.col("source").alias("row_source"), F.col("raw_name").alias("player_name"),
-                  F.col("canonical_id").alias("person_id")),
-        ["row_source", "player_name"]).filter(F.col("person_id").isNotNull())
+    people = alias_lookup(aliases).filter("entity_type = 'person' AND canonical_id IS NOT NULL").select(
+        F.col("source").alias("row_source"), F.col("raw_name").alias("player_name"), F.col("canonical_id").alias("person_id"))
+    # Only people with several spellings in a feed can have two names in a fixture.
+    several = people.groupBy("row_source", "person_id").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
+    spellings = people.join(several, ["row_source", "person_id"], "left_semi")
+    resolved = player_rows.select("row_source", "fixture_id", "player_name").join(spellings, ["row_source", "player_name"])
     collapsed = resolved.groupBy("row_source", "fixture_id", "person_id").agg(
         F.count_distinct("player_name").alias("n")).filter("n >= 2").select(
         F.lit("collapsed_people").alias("check"), F.col("person_id").alias("subject"),

@@ -41,6 +41,16 @@ def test_clubs_are_looked_up_without_a_shuffle(spark, aliases, large_lookups):
     assert {tuple(r) for r in found.collect()} == {("fantasy", "Reds", "reds"), ("fantasy", "None", None), (None, "Reds", None)}
 
 
+def test_people_with_one_spelling_are_not_grouped(spark, aliases):
+    entities = spark.createDataFrame([(i, "f") for i in ("one", "two", "reds", "blues")], "entity_id string, registry_file string")
+    rows = spark.createDataFrame([
+        ("fantasy", 1, "A. One"), ("fantasy", 1, "Al One"), ("fantasy", 2, "A. One"), ("fantasy", 2, "A. One"),
+        ("fantasy", 3, "B. Two"), ("shotmap", 3, "Bo Two")], "row_source string, fixture_id bigint, player_name string")
+    found = quality.check_entity_registry(entities, aliases, rows)
+    assert [tuple(r) for r in found.collect()] == [("collapsed_people", "one", "1")]
+    assert not re.search(r"Aggregate \[row_source#\d+, fixture_id#\d+L, player_name#\d+\]", plan(found, "optimizedPlan"))
+
+
 def test_appearances_do_not_move_to_their_matches(spark, large_lookups):
     fields = ("person_id string, competition string, season int, club_id string, kickoff_at timestamp, row_source string, player_ref bigint, "
               "opponent_id string, was_home boolean, minutes int, goals int, assists int, xg double, npxg double, xa double, "
