@@ -62,3 +62,13 @@ def test_appearances_do_not_move_to_their_matches(spark, large_lookups):
     found = players.appearances_in_matches(rows, merged)
     assert {r["person_id"]: r["in_matches"] for r in found.collect()} == {"p0": True, "p1": True, "p2": False, "p3": False, "p4": False}
     assert plan(players.appearances_in_matches(rows, merged)).count("Exchange") == 2
+
+
+def test_rows_with_a_changed_name_are_not_copied_for_each_name(spark, large_lookups):
+    rows = spark.createDataFrame([("fantasy", "Reds", "Reds", "reds", "reds", 1), ("fantasy", "Reds", "Blues", "reds", "blues", 2)],
+                                 "source string, home_raw string, away_raw string, home_club_id string, away_club_id string, day int")
+    changes = spark.createDataFrame([(("fantasy", "club", "Reds", None),)],
+                                    "change struct<source:string,entity_type:string,raw_name:string,new_id:string>")
+    found = approvals.rows_if_approved(rows, changes, "source", approvals.RESULT_NAMES, ["day"])
+    assert sorted((r["day"], r["approved"]) for r in found.collect()) == [(1, False), (2, False)]
+    assert "Generate" not in plan(found)
