@@ -88,6 +88,8 @@ def publish_if_clean(b: LeagueBuild, marts: dict[str, DataFrame], target: str |
 def publish_marts(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Content of the marts to publish, per mart and competition; written only when gates pass."""
     b = LeagueBuild(spark, root)
+    # The gates and two of the marts start from the player rows.
+    b.materialize("resolved_players", "person_season")
     marts = {"club_season": b.club_season_masked, "person_season": b.person_season,
              "metric_values": b.metric_values}
     publish_if_clean(b, marts, target)

@@ -72,3 +72,7 @@ def test_rows_with_a_changed_name_are_not_copied_for_each_name(spark, large_look
     found = approvals.rows_if_approved(rows, changes, "source", approvals.RESULT_NAMES, ["day"])
     assert sorted((r["day"], r["approved"]) for r in found.collect()) == [(1, False), (2, False)]
     assert "Generate" not in plan(found)
+
+
+def test_published_marts_start_from_player_rows_staged_once(spark, sf0001):
+    assert "player_match_rows" not in plan(publish.publish_marts(spark, sf0001))
