@@ -13,11 +13,11 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchline.operators import ingest, publication, quality
+from pitchline.operators import ingest, players, publication, quality
 from pitchline.plans.build import LeagueBuild
 from pitchline.plans.ingest import SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA, captured_bodies, read_snapshots
 from pitchline.plans.quality import gate_violations, _occurrences
-from pitchline.session import new_folder, shared_root
+from pitchline.session import new_folder, shared_root, written
 from pitchline.sources.tables import Tables
 
 log = logging.getLogger("pitchline")
@@ -105,12 +105,18 @@ def marts_to_publish(b: LeagueBuild) -> dict[str, DataFrame]:
 def republish_changes(spark: SparkSession, root: str, published_before: str = "2025-12-01T00:00:00Z") -> DataFrame:
     """Published marts brought up to date, only the competition seasons that differ written again.
 
-    The first publication holds what had been delivered by ``published_before``.
+    The first publication holds what had been delivered by ``published_before``. Player rows
+    are staged and resolved once for both.
     """
     folder = new_folder(spark, "publication")
     cutoff = dt.datetime.fromisoformat(published_before.replace("Z", "+00:00"))
-    publication.bring_up_to_date(marts_to_publish(LeagueBuild(spark, root, loaded_until=cutoff)), folder)
-    return publication.bring_up_to_date(marts_to_publish(LeagueBuild(spark, root)), folder)
+    before, now = LeagueBuild(spark, root, loaded_until=cutoff), LeagueBuild(spark, root)
+    staged = players.stage_player_rows_twice(now.t.player_match_rows, cutoff)
+    resolved = players.resolve_players(staged, now.aliases).select(*players.APPEARANCE_INPUTS, "is_now", "was_then")
+    resolved = written(resolved, "resolved-players")
+    before.resolved_players, now.resolved_players = resolved.where("was_then"), resolved.where("is_now")
+    publication.bring_up_to_date(marts_to_publish(before), folder)
+    return publication.bring_up_to_date(marts_to_publish(now), folder)
 
 
 # The source register after the fantasy feed's terms changed, with a trial feed that was never cleared.

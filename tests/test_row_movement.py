@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from pitchline.operators import approvals, players, quality, reconcile
 from pitchline.plans import publish
@@ -76,3 +78,34 @@ def test_rows_with_a_changed_name_are_not_copied_for_each_name(spark, large_look
 
 def test_published_marts_start_from_player_rows_staged_once(spark, sf0001):
     assert "player_match_rows" not in plan(publish.publish_marts(spark, sf0001))
+
+
+DELIVERIES = "row_source string, fixture_id int, player_ref int, minutes int, threat double, loaded_at timestamp"
+
+
+def made_up_deliveries(spark):
+    """Rows delivered early, late, both, twice at once, or without a time."""
+    early, late = dt.datetime(2025, 1, 1), dt.datetime(2026, 1, 1)
+    rows = [(1, 10, early), (1, 20, late), (2, 30, early), (2, 30, early), (3, 40, late), (4, 50, None), (4, 60, early), (5, 70, None),
+            (6, 80, None), (6, 90, late), (7, 1, early), (7, 2, early), (7, None, early)]
+    return spark.createDataFrame([("fantasy", fixture, 1, minutes, 0.5, at) for fixture, minutes, at in rows], DELIVERIES)
+
+
+def test_columns_that_nothing_needs_are_not_moved_when_deliveries_are_staged(spark):
+    rows = made_up_deliveries(spark)
+    above = plan(players.stage_player_rows(rows).select("minutes"), "optimizedPlan").split("xxhash64")[0]
+    assert "threat" not in above
+
+
+def test_two_states_staged_at_once_equal_each_staged_alone(spark):
+    rows, instant = made_up_deliveries(spark), dt.datetime(2025, 6, 1)
+    both = players.stage_player_rows_twice(rows, instant)
+    for flag, alone in (("is_now", rows), ("was_then", rows.where(F.col("loaded_at") <= F.lit(instant)))):
+        assert sorted(map(str, both.where(flag).select(*rows.columns).collect())) == sorted(map(str, players.stage_player_rows(alone).collect()))
+
+
+def test_both_publications_start_from_player_rows_staged_once(spark, sf0001, monkeypatch):
+    scans = []
+    monkeypatch.setattr(players, "latest_by", lambda *a, latest=players.latest_by, **b: scans.append(a[3]) or latest(*a, **b))
+    publish.republish_changes(spark, sf0001)
+    assert scans == ["stage_player_rows"]
