@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchline.functions.dedupe import latest_by
+from pitchline.functions.dedupe import latest_by, row_hash
 from pitchline.operators import marts, metrics, players
 from pitchline.operators.reconcile import merge_detail
 
@@ -29,9 +29,10 @@ def requested_cells(requests: DataFrame) -> DataFrame:
 
 def delivered_player_rows(rows: DataFrame) -> DataFrame:
     """Every delivery of each player row, current from ``known_from`` until ``known_until`` (NULL: still)."""
+    key = [*players.PLAYER_ROW_KEY, "loaded_at"]
     # One shuffle by the row's key serves both windows.
-    keyed = rows.repartition(*players.PLAYER_ROW_KEY)
-    kept = latest_by(keyed, [*players.PLAYER_ROW_KEY, "loaded_at"], ["minutes"], "delivered_player_rows")
+    keyed = rows.withColumn("_hash", row_hash(rows, key)).repartition(*players.PLAYER_ROW_KEY)
+    kept = latest_by(keyed, key, ["minutes"], "delivered_player_rows", hashed="_hash").drop("_hash")
     deliveries = Window.partitionBy(*players.PLAYER_ROW_KEY).orderBy("loaded_at")
     return kept.withColumns({"known_from": F.col("loaded_at"), "known_until": F.lead("loaded_at").over(deliveries)})
 

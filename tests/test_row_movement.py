@@ -8,7 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from pitchline.operators import approvals, players, quality, reconcile
+from pitchline.operators import approvals, players, quality, reconcile, revisions
 from pitchline.plans import publish
 
 ALIASES = "source string, entity_type string, raw_name string, canonical_id string, status string"
@@ -93,8 +93,9 @@ def made_up_deliveries(spark):
 
 def test_columns_that_nothing_needs_are_not_moved_when_deliveries_are_staged(spark):
     rows = made_up_deliveries(spark)
-    above = plan(players.stage_player_rows(rows).select("minutes"), "optimizedPlan").split("xxhash64")[0]
-    assert "threat" not in above
+    for staged in (players.stage_player_rows(rows), revisions.delivered_player_rows(rows)):
+        above = plan(staged.select("minutes"), "optimizedPlan").split("xxhash64")[0]
+        assert "threat" not in above
 
 
 def test_two_states_staged_at_once_equal_each_staged_alone(spark):
